@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from impressa.functions.features import device_tier
 from impressa.operators.ranking import bucket_code, count_beyond, quantile_splits
+from impressa.session import ensure_checkpoint_dir
 
 PROFILE_COLUMNS = (
     "user_id",
@@ -69,6 +70,8 @@ def approx_engagement_percentile(profile: DataFrame, buckets: int = 500) -> Data
     estimates and estimates never increase with the rate.
     """
     value = F.col("observed_ctr")
+    ensure_checkpoint_dir(profile.sparkSession)
+    profile = profile.checkpoint(eager=True)
     splits, (n,) = quantile_splits(profile, value, buckets, [F.count(F.lit(1))])
     coded = bucket_code(profile, value, splits)
     totals = coded.groupBy("__rank_code").agg(F.count(F.lit(1)).alias("__users"))
@@ -99,8 +102,10 @@ def most_engaged(profile: DataFrame, top: int = 100) -> DataFrame:
     those users need only the counts of the at most ``top`` distinct rates
     above them, plus the total user count.
     """
-    stats = profile.agg(F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"])
+    ensure_checkpoint_dir(profile.sparkSession)
+    # The profile is read three times (count, top-k, leaders): compute it once.
+    profile = profile.checkpoint(eager=True)
+    n = profile.count()
     cutoff_rows = profile.select("observed_ctr").orderBy(F.col("observed_ctr").desc()).limit(top).collect()
     if not cutoff_rows:
         return engagement_percentile(profile.limit(0))

@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from impressa.session import ensure_checkpoint_dir
+
 _VALUE = "__rank_value"
 _INDEX = "__rank_index"
 _CODE = "__rank_code"
@@ -77,6 +79,7 @@ def count_beyond(
     descending: bool = True,
     buckets: int = 1000,
     out: str = "beyond",
+    materialize: bool = True,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
@@ -87,7 +90,14 @@ def count_beyond(
 
     The distinct ``partition_by`` keys times ``2 * buckets + 3`` bounds the
     broadcast offset table; use it with a few partitions (models, strata).
+
+    The input is read twice (quantiles, then ranks); with ``materialize`` it
+    is first checkpointed to the shared checkpoint folder, so an expensive
+    input (an aggregate over a large table) is computed once.
     """
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     value_col = F.col(value) if isinstance(value, str) else value
     weight_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     parts = list(partition_by)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impressa.operators.ranking import count_beyond
+from impressa.session import ensure_checkpoint_dir
 
 
 def stratum_quotas(counts: dict, test_share: float) -> dict:
@@ -40,7 +41,10 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``out`` = 'train' or 'test' to every row."""
     columns = df.columns
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Identical rows become one row with a copy count; the result is read three
+    # times (strata, quantiles, ranks), so it is computed once and checkpointed.
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")).checkpoint(eager=True)
     keyed = copies.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
     strata = {r[0]: int(r[1]) for r in copies.groupBy(label).agg(F.sum("__copies")).collect()}
     quotas = stratum_quotas(strata, test_share)
@@ -52,6 +56,7 @@ def stratified_split(
         tie_break=["__h", *columns],
         descending=False,
         out="__before",
+        materialize=False,
     )
     quota_map = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
     test_copies = F.least(

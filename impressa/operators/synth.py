@@ -1,0 +1,67 @@
+"""Seeded synthesis of labelled impression tables of any size, on the executors.
+
+Rows come from ``spark.range`` and every value is hashed from (seed, column,
+row id), so the table does not depend on partitioning and any slice of ids
+can be regenerated alone. The value domains and weights follow the
+impression data: users uniform over rows // 4, weighted device types,
+uniform categories, hour and weekday, a clipped normal past click rate, a
+clipped exponential session length, and labels drawn from the rule-based
+propensity with normal noise.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from impressa.functions.numeric import standard_normal_from_hash, uniform_from_hash
+from impressa.operators.features import relabel
+
+# Value domains of the synthetic impressions, in their natural order.
+DEVICE_TYPES = ("low_end_android", "mid_android", "flagship_android", "ios")
+DEVICE_WEIGHTS = (0.30, 0.35, 0.20, 0.15)
+OS_VERSIONS = ("v10", "v11", "v12", "v13", "v14")
+REGIONS = ("north", "south", "east", "west", "central")
+AD_CATEGORIES = ("finance", "gaming", "ecommerce", "entertainment", "news", "travel")
+CONTENT_TYPES = ("lockscreen", "in_feed", "video", "story")
+
+
+def _uniform_int(seed: int, salt: str, row: Column, low: int, high: int) -> Column:
+    """An integer uniform in [low, high)."""
+    return (F.lit(low) + F.floor(uniform_from_hash(seed, salt, row) * (high - low))).cast("int")
+
+
+def _choice(seed: int, salt: str, row: Column, values, weights=None) -> Column:
+    u = uniform_from_hash(seed, salt, row)
+    if weights is None:
+        idx = F.floor(u * len(values)).cast("int") + 1
+        return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+    expr, cumulative = None, 0.0
+    for v, w in zip(values[:-1], weights[:-1]):
+        cumulative += w
+        expr = (F.when(u < cumulative, F.lit(v)) if expr is None else expr.when(u < cumulative, F.lit(v)))
+    return expr.otherwise(F.lit(values[-1]))
+
+
+def generate_impressions(spark: SparkSession, rows: int = 200_000, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """A labelled impressions table with ids 1..rows (no timestamps)."""
+    users = max(1, rows // 4)
+    ids = spark.range(1, rows + 1, numPartitions=partitions)
+    row = F.col("id")
+    z = standard_normal_from_hash(seed, "historical_ctr", row)
+    table = ids.select(
+        row.alias("impression_id"),
+        (F.lit(1) + F.floor(uniform_from_hash(seed, "user", row) * users)).cast("long").alias("user_id"),
+        _choice(seed, "device", row, DEVICE_TYPES, DEVICE_WEIGHTS).alias("device_type"),
+        _choice(seed, "os", row, OS_VERSIONS).alias("os_version"),
+        _choice(seed, "region", row, REGIONS).alias("region"),
+        _uniform_int(seed, "hour", row, 0, 24).alias("hour_of_day"),
+        _uniform_int(seed, "weekday", row, 0, 7).alias("day_of_week"),
+        _choice(seed, "category", row, AD_CATEGORIES).alias("ad_category"),
+        _choice(seed, "content", row, CONTENT_TYPES).alias("content_type"),
+        F.least(F.greatest(F.lit(0.08) + F.lit(0.05) * z, F.lit(0.0)), F.lit(0.6)).alias("historical_ctr"),
+        F.least(
+            F.greatest(F.lit(-180.0) * F.log(uniform_from_hash(seed, "session", row)), F.lit(1.0)), F.lit(5000.0)
+        ).alias("session_length_sec"),
+    )
+    return relabel(table, seed=seed).drop("propensity")

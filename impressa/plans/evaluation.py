@@ -216,12 +216,16 @@ def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     candidates = candidates_in(spark, data_dir).where(F.col("is_tree_candidate")).select("model_name", "position")
     scores = model_scores_in(spark, data_dir).join(F.broadcast(candidates.select("model_name")), "model_name", "left_semi")
     report = m.metrics_report(scores).join(F.broadcast(candidates), "model_name")
-    flagged = m.select_best(report).select(
-        "position", "model_name", "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss", "is_best"
-    )
-    winners = flagged.where("is_best").select("model_name").collect()
-    if not winners:
+    columns = ["position", "model_name", "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss", "is_best"]
+    # One row per candidate: small enough to compute once and keep.
+    rows = m.select_best(report).select(*columns).collect()
+    if not any(r["is_best"] for r in rows):
         raise ValueError("no tree candidate has a ROC-AUC; cannot pick a best model")
+    flagged = spark.createDataFrame(
+        rows,
+        "position int, model_name string, accuracy double, precision double, recall double, f1 double, "
+        "roc_auc double, log_loss double, is_best boolean",
+    )
     if out_dir is not None:
         record = flagged.agg(
             F.max(F.when(F.col("is_best"), F.col("model_name"))).alias("best_model"),

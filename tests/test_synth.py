@@ -1,0 +1,30 @@
+"""The table synthesizer: domains, rates and independence from partitioning."""
+
+from pyspark.sql import functions as F
+
+from impressa.operators.synth import DEVICE_TYPES, generate_impressions
+
+
+def test_generated_table_shape_and_rates(spark):
+    df = generate_impressions(spark, rows=20000, seed=42)
+    stats = df.agg(
+        F.count("*").alias("n"),
+        F.min("impression_id"),
+        F.max("impression_id"),
+        F.max("user_id"),
+        F.avg("clicked").alias("rate"),
+        F.avg("historical_ctr").alias("ctr"),
+        F.min("session_length_sec"),
+        F.max("session_length_sec"),
+    ).first()
+    assert stats["n"] == 20000 and stats[1] == 1 and stats[2] == 20000 and stats[3] <= 5000
+    assert 0.14 < stats["rate"] < 0.19 and abs(stats["ctr"] - 0.08) < 0.005
+    assert stats[6] >= 1.0 and stats[7] <= 5000.0
+    shares = {r.device_type: r["count"] / 20000 for r in df.groupBy("device_type").count().collect()}
+    assert set(shares) == set(DEVICE_TYPES) and abs(shares["mid_android"] - 0.35) < 0.02
+
+
+def test_generated_table_ignores_partitioning(spark):
+    a = generate_impressions(spark, rows=3000, seed=7, partitions=1)
+    b = generate_impressions(spark, rows=3000, seed=7, partitions=9)
+    assert a.exceptAll(b).count() == 0
