@@ -111,7 +111,7 @@ def roc_auc(
     group_by: Sequence[str] = ("model_name",),
     label: str = "y_true",
     score: str = "y_proba",
-    buckets: int = 1000,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC-AUC per group: pairs ranked correctly count 1, tied pairs 1/2.
 

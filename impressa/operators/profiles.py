@@ -45,7 +45,7 @@ def build_user_profiles(featured: DataFrame) -> DataFrame:
     return profile.select(*PROFILE_COLUMNS)
 
 
-def engagement_percentile(profile: DataFrame, buckets: int = 1000) -> DataFrame:
+def engagement_percentile(profile: DataFrame, buckets: int | None = None) -> DataFrame:
     """Append engagement_percentile = (r - 1) / (n - 1) by observed_ctr, descending.
 
     r is 1 plus the number of users with a strictly greater observed_ctr, so
@@ -60,7 +60,7 @@ def engagement_percentile(profile: DataFrame, buckets: int = 1000) -> DataFrame:
     ).drop("__greater")
 
 
-def approx_engagement_percentile(profile: DataFrame, buckets: int = 500) -> DataFrame:
+def approx_engagement_percentile(profile: DataFrame, buckets: int = 400) -> DataFrame:
     """Estimate engagement_percentile from bucket counts alone: no sort, no window.
 
     Users on a quantile value get their exact percentile. Users inside an

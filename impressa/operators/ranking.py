@@ -69,6 +69,15 @@ def bucket_code(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
     ).drop(_INDEX)
 
 
+ROWS_PER_BUCKET = 100_000
+MAX_BUCKETS = 2_000
+
+
+def buckets_for(rows: int) -> int:
+    """Enough buckets that an open bucket holds about ROWS_PER_BUCKET rows, within [16, MAX_BUCKETS]."""
+    return int(min(MAX_BUCKETS, max(16, rows // ROWS_PER_BUCKET)))
+
+
 def count_beyond(
     df: DataFrame,
     value: str | Column,
@@ -77,9 +86,11 @@ def count_beyond(
     partition_by: Sequence[str] = (),
     tie_break: Sequence[str] = (),
     descending: bool = True,
-    buckets: int = 1000,
+    buckets: int | None = None,
     out: str = "beyond",
     materialize: bool = True,
+    unique_keys: bool = False,
+    rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
@@ -88,9 +99,14 @@ def count_beyond(
     value, so ``rank() - 1`` without a global sort. Rows whose value is NULL
     get NULL. Returns the DataFrame and the number of rows seen.
 
-    The distinct ``partition_by`` keys times ``2 * buckets + 3`` bounds the
+    ``buckets`` defaults to ``buckets_for`` the row count (``rows`` when the
+    caller knows it). The distinct ``partition_by`` keys times ``2 * buckets + 3`` bounds the
     broadcast offset table; use it with a few partitions (models, strata).
 
+    With ``unique_keys`` the caller promises that (partition, value,
+    tie_break) never repeats, and one running-sum window replaces the two
+    windows that handle equal keys.
+
     The input is read twice (quantiles, then ranks); with ``materialize`` it
     is first checkpointed to the shared checkpoint folder, so an expensive
     input (an aggregate over a large table) is computed once.
@@ -98,6 +114,9 @@ def count_beyond(
     if materialize:
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
+    if buckets is None:
+        n = rows if rows is not None else df.count()
+        buckets = buckets_for(n)
     value_col = F.col(value) if isinstance(value, str) else value
     weight_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     parts = list(partition_by)
@@ -124,7 +143,12 @@ def count_beyond(
     keys = [F.col(_VALUE), *[F.col(c) for c in tie_break]]
     in_bucket = Window.partitionBy(*parts, _CODE).orderBy(*[directed(k) for k in keys])
     peers = Window.partitionBy(*parts, _CODE, _VALUE, *tie_break)
-    ranked_within = F.sum(_WEIGHT).over(in_bucket) - F.sum(_WEIGHT).over(peers)
+    if unique_keys:
+        ranked_within = F.coalesce(
+            F.sum(_WEIGHT).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        )
+    else:
+        ranked_within = F.sum(_WEIGHT).over(in_bucket) - F.sum(_WEIGHT).over(peers)
 
     if tie_break:
         within = coded.withColumn("__within", ranked_within)

@@ -57,6 +57,8 @@ def stratified_split(
         descending=False,
         out="__before",
         materialize=False,
+        unique_keys=True,
+        rows=copies.count(),
     )
     quota_map = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
     test_copies = F.least(

@@ -35,7 +35,7 @@ from impressa.operators.trees import (
     tree_estimator,
 )
 from impressa.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
-from impressa.session import checkpoint_root, scratch_dir
+from impressa.session import checkpoint_root, ensure_checkpoint_dir, scratch_dir
 from impressa.sources.tables import candidate_settings, impressions_in, read_impressions
 
 
@@ -84,6 +84,7 @@ def train_tree_candidates(
     Returns the fitted models by name, the held-out scores of all candidates
     (model_name, impression_id, y_true, y_proba) and the test rows.
     """
+    ensure_checkpoint_dir(spark)
     split = persisted_split(spark, rows, f"{work_dir}/split", seed)
     train = click_label(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
