@@ -89,8 +89,9 @@ def count_beyond(
     buckets: int | None = None,
     out: str = "beyond",
     materialize: bool = True,
-    unique_keys: bool = False,
+    break_ties: bool = False,
     rows: int | None = None,
+    splits: list[float] | None = None,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
@@ -103,9 +104,15 @@ def count_beyond(
     caller knows it). The distinct ``partition_by`` keys times ``2 * buckets + 3`` bounds the
     broadcast offset table; use it with a few partitions (models, strata).
 
-    With ``unique_keys`` the caller promises that (partition, value,
-    tie_break) never repeats, and one running-sum window replaces the two
-    windows that handle equal keys.
+    With ``break_ties``, rows with equal keys (partition, value, tie_break)
+    are put in some fixed order and each also counts the equal rows placed
+    before it: one running-sum window instead of two. Use it when equal rows
+    are interchangeable (then which copy comes first does not matter) or
+    when keys never repeat.
+
+    ``splits`` gives the bucket edges directly (for a value whose
+    distribution is known, such as a uniform hash), skipping the quantile
+    pass; the returned row count is then ``rows`` (or -1 if not given).
 
     The input is read twice (quantiles, then ranks); with ``materialize`` it
     is first checkpointed to the shared checkpoint folder, so an expensive
@@ -114,7 +121,7 @@ def count_beyond(
     if materialize:
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    if buckets is None:
+    if buckets is None and splits is None:
         n = rows if rows is not None else df.count()
         buckets = buckets_for(n)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -124,7 +131,10 @@ def count_beyond(
     present = base.where(value_col.isNotNull())
     missing = base.where(value_col.isNull())
 
-    splits, (n_rows,) = quantile_splits(present, value_col, buckets, [F.count(F.lit(1))])
+    if splits is None:
+        splits, (n_rows,) = quantile_splits(present, value_col, buckets, [F.count(F.lit(1))])
+    else:
+        n_rows = rows if rows is not None else -1
     coded = bucket_code(present, value_col, splits)
 
     def directed(c: Column) -> Column:
@@ -143,7 +153,7 @@ def count_beyond(
     keys = [F.col(_VALUE), *[F.col(c) for c in tie_break]]
     in_bucket = Window.partitionBy(*parts, _CODE).orderBy(*[directed(k) for k in keys])
     peers = Window.partitionBy(*parts, _CODE, _VALUE, *tie_break)
-    if unique_keys:
+    if break_ties:
         ranked_within = F.coalesce(
             F.sum(_WEIGHT).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         )

@@ -15,8 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impressa.operators.ranking import count_beyond
-from impressa.session import ensure_checkpoint_dir
+from impressa.operators.ranking import buckets_for, count_beyond
 
 
 def stratum_quotas(counts: dict, test_share: float) -> dict:
@@ -39,34 +38,35 @@ def stratified_split(
     seed: int = 42,
     out: str = "split",
 ) -> DataFrame:
-    """Add ``out`` = 'train' or 'test' to every row."""
+    """Add ``out`` = 'train' or 'test' to every row.
+
+    Rows are ordered within their stratum by a seeded hash of all their
+    values, then by the values themselves (identical rows, being
+    interchangeable, in any order); a row is test when fewer rows than the
+    stratum's quota come before it. One pass counts the strata and one shuffle
+    ranks the rows.
+    """
     columns = df.columns
-    ensure_checkpoint_dir(df.sparkSession)
-    # Identical rows become one row with a copy count; the result is read three
-    # times (strata, quantiles, ranks), so it is computed once and checkpointed.
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")).checkpoint(eager=True)
-    keyed = copies.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
-    strata = {r[0]: int(r[1]) for r in copies.groupBy(label).agg(F.sum("__copies")).collect()}
+    keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
+    strata = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
     quotas = stratum_quotas(strata, test_share)
+    n = sum(strata.values())
+    # xxHash64 is uniform over the 64-bit range, so equal-width edges give
+    # buckets of about equal size without a quantile pass.
+    buckets = buckets_for(n)
+    edges = [-(2.0**63) + i * (2.0**64) / buckets for i in range(1, buckets)]
     ranked, _ = count_beyond(
         keyed,
         F.col("__h").cast("double"),
-        weight="__copies",
         partition_by=[label],
         tie_break=["__h", *columns],
         descending=False,
         out="__before",
         materialize=False,
-        unique_keys=True,
-        rows=copies.count(),
-    )
-    quota_map = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
-    test_copies = F.least(
-        F.greatest(quota_map[F.col(label)] - F.col("__before"), F.lit(0)), F.col("__copies")
-    )
-    expanded = ranked.withColumn("__test", test_copies).withColumn(
-        "__i", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))
-    )
-    return expanded.withColumn(out, F.when(F.col("__i") <= F.col("__test"), "test").otherwise("train")).select(
-        *columns, out
+        rows=n,
+        break_ties=True,
+        splits=edges,
     )
+    quota_map = F.create_map(*[x for k, q in quotas.items() if k is not None for x in (F.lit(k), F.lit(q))])
+    is_test = F.col("__before") < quota_map[F.col(label)]
+    return ranked.withColumn(out, F.when(is_test, "test").otherwise("train")).select(*columns, out)
