@@ -48,8 +48,21 @@ def featured_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(add_row_features(clean(impressions_in(spark, data_dir))))
 
 
-def persisted_split(spark: SparkSession, rows: DataFrame, folder: str, seed: int = 42) -> DataFrame:
-    """Split once and store it, so every candidate trains and tests on the same rows."""
+def persisted_split(
+    spark: SparkSession, rows: DataFrame, folder: str, seed: int = 42, reuse: bool = False
+) -> DataFrame:
+    """Split once and store it, so every candidate trains and tests on the same rows.
+
+    With ``reuse``, a split already stored in ``folder`` (by an earlier job
+    on the same rows and seed) is read instead of recomputed.
+    """
+    if reuse:
+        try:
+            stored = spark.read.parquet(folder)
+            stored.schema
+            return stored
+        except Exception:  # nothing stored yet
+            pass
     stratified_split(rows, seed=seed).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -78,6 +91,7 @@ def train_tree_candidates(
     candidates: list[dict],
     work_dir: str,
     seed: int = 42,
+    split_path: str | None = None,
 ) -> tuple[dict, DataFrame, DataFrame]:
     """Fit every tree candidate on one persisted split.
 
@@ -85,7 +99,7 @@ def train_tree_candidates(
     (model_name, impression_id, y_true, y_proba) and the test rows.
     """
     ensure_checkpoint_dir(spark)
-    split = persisted_split(spark, rows, f"{work_dir}/split", seed)
+    split = persisted_split(spark, rows, split_path or f"{work_dir}/split", seed, reuse=split_path is not None)
     train = click_label(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     encoding = fit_tree_encoding(train)
@@ -109,17 +123,20 @@ def run_tree_training(
     model_dir: str,
     candidates: list[dict],
     seed: int = 42,
+    split_path: str | None = None,
 ) -> TreeTrainingResult:
     """Tree job entry point: impressions Parquet at ``features_path`` to a saved winner under ``model_dir``.
 
     Writes ``model_dir/model`` (the winner), ``model_dir/metrics`` (one JSON
     record: best_model and every candidate's metrics) and
     ``model_dir/test_scores`` (held-out predictions of every candidate).
+    ``split_path`` names a split to reuse (or to store) for other jobs on the
+    same rows and seed.
     """
     tree_candidates = [c for c in candidates if c.get("is_tree_candidate")]
     tree_candidates.sort(key=lambda c: c["position"])
     rows = training_rows(add_row_features(clean(read_impressions(spark, features_path))))
-    fitted, scores, _ = train_tree_candidates(spark, rows, tree_candidates, f"{model_dir}/work", seed)
+    fitted, scores, _ = train_tree_candidates(spark, rows, tree_candidates, f"{model_dir}/work", seed, split_path)
     scores.write.mode("overwrite").parquet(f"{model_dir}/test_scores")
     logged = spark.read.parquet(f"{model_dir}/test_scores")
     positions = spark.createDataFrame(
@@ -153,9 +170,19 @@ def _data_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    """Where jobs store models and shared splits for a data folder (under the shared checkpoint folder)."""
+    return f"{checkpoint_root(spark)}/impressa/models/{_data_key(data_dir)}"
+
+
+def shared_split_path(spark: SparkSession, data_dir: str) -> str:
+    """The seeded split of a data folder's training rows, shared by the tree and network jobs."""
+    return f"{models_root(spark, data_dir)}/split"
+
+
 def tree_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the tree job stores its model for a data folder (under the shared checkpoint folder)."""
-    return f"{checkpoint_root(spark)}/impressa/models/{_data_key(data_dir)}/trees"
+    """Where the tree job stores its model for a data folder."""
+    return f"{models_root(spark, data_dir)}/trees"
 
 
 def ensure_tree_model(spark: SparkSession, data_dir: str) -> str:
@@ -163,7 +190,11 @@ def ensure_tree_model(spark: SparkSession, data_dir: str) -> str:
     model_dir = tree_model_dir(spark, data_dir)
     if not model_exists(spark, f"{model_dir}/model"):
         run_tree_training(
-            spark, f"{data_dir.rstrip('/')}/impressions.parquet", model_dir, candidate_settings(spark, data_dir)
+            spark,
+            f"{data_dir.rstrip('/')}/impressions.parquet",
+            model_dir,
+            candidate_settings(spark, data_dir),
+            split_path=shared_split_path(spark, data_dir),
         )
     return f"{model_dir}/model"
 
@@ -178,6 +209,7 @@ def train_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{data_dir.rstrip('/')}/impressions.parquet",
         tree_model_dir(spark, data_dir),
         candidate_settings(spark, data_dir),
+        split_path=shared_split_path(spark, data_dir),
     )
     return result.metrics
 
@@ -187,7 +219,9 @@ def _single_candidate_scores(spark: SparkSession, data_dir: str, family: str) ->
     if not settings:
         raise ValueError(f"no candidate of family {family!r}")
     rows = featured_training_rows(spark, data_dir)
-    _, scores, test = train_tree_candidates(spark, rows, settings[:1], scratch_dir(spark, f"train-{family}"))
+    _, scores, test = train_tree_candidates(
+        spark, rows, settings[:1], scratch_dir(spark, f"train-{family}"), split_path=shared_split_path(spark, data_dir)
+    )
     return scores.select("impression_id", F.col("y_true").alias("clicked"), F.col("y_proba").alias("click_probability"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impressa.functions.parsing import parse_cell
+from impressa.functions.parsing import parse_cells
 from impressa.schema import EXPORT_FIELDS
 
 # One CSV field: a double-quoted field (doubled quotes inside) or an unquoted run.
@@ -59,9 +59,10 @@ def parse_export_lines(lines: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
     # One header row per file; the join is by file, so a skewed file only
     # skews the data side, which adaptive execution splits.
     joined = data.join(headers, "export_file").where(F.size("__fields") == F.size("__header"))
-    columns = []
-    for name, dtype in fields:
+    cells = {}
+    for name, _ in fields:
         pos = F.array_position(F.col("__header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
-        columns.append(parse_cell(raw, dtype).cast(dtype).alias(name))
-    return joined.select("export_file", "line_no", *columns)
+        cells[f"__cell_{name}"] = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
+    raw = joined.select("export_file", "line_no", *[v.alias(k) for k, v in cells.items()])
+    typed = parse_cells(raw, dict(fields))
+    return typed.select("export_file", "line_no", *[name for name, _ in fields])

@@ -5,7 +5,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from impressa.functions.features import click_propensity
 from impressa.operators.cleaning import cap_session_length, clean, drop_incomplete, filter_valid_ctr, filter_valid_hours
 from impressa.operators.features import add_row_features, relabel, with_propensity
 
@@ -78,7 +77,6 @@ def test_propensity_formula(spark):
     got = [r.propensity for r in with_propensity(df).collect()]
     assert got[0] == pytest.approx(0.05 + 0.06 + 0.02 + 0.05 + 0.03 + 0.05 + 0.02 + 0.02)
     assert got[1] == pytest.approx(0.05 + 0.05)
-    assert click_propensity is not None
 
 
 def test_relabel_is_deterministic_and_near_propensity(spark, data_root):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from impressa.operators.profiles import (
     approx_engagement_percentile,
+    approx_run_summary,
     build_user_profiles,
     engagement_percentile,
     most_engaged,
@@ -100,3 +101,15 @@ def test_profile_without_peak_flag(spark):
     got = {r.user_id: r for r in build_user_profiles(df).collect()}
     assert got[1].distinct_categories_seen == 2 and got[1].peak_hour_ratio == 0.0
     assert got[1].avg_historical_ctr == pytest.approx(0.2) and got[2].observed_ctr == 2.0
+
+
+def test_approx_run_summary_exact_for_few_users_and_close_otherwise(spark, data_root):
+    from impressa.plans.profiles import featured_impressions
+
+    few = spark.createDataFrame([(u % 37, u % 3) for u in range(500)], "user_id bigint, clicked int")
+    row = approx_run_summary(few).first()
+    assert (row.row_count, row.approx_users) == (500, 37) and row.click_rate == pytest.approx(499 / 500)
+    featured = featured_impressions(spark, f"{data_root}/sf0.01")
+    exact = featured.select(F.count_distinct("user_id")).first()[0]
+    approx = approx_run_summary(featured).first().approx_users
+    assert abs(approx - exact) <= 0.05 * exact
