@@ -53,3 +53,46 @@ def test_profile_stream_survives_restart(spark, data_root, tmp_path):
         assert g.impression_count == w.impression_count
         assert g.distinct_categories_seen == w.distinct_categories_seen
         assert abs(g.avg_session_length - w.avg_session_length) <= 1e-9 * max(1.0, abs(w.avg_session_length))
+
+
+def test_scoring_stream_equals_batch_after_restart(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from impressa.plans.scoring import score_request_table
+    from impressa.plans.training import ensure_tree_model
+    from impressa.sources.tables import score_requests_in
+    from impressa.streaming.scoring import start_scoring_stream, stream_scores
+
+    data = f"{data_root}/sf0.001"
+    model_path = ensure_tree_model(spark, data)
+    requests = score_requests_in(spark, data).orderBy("received_at")
+    first, second = requests.randomSplit([0.5, 0.5], seed=3)
+    src = str(tmp_path / "src")
+    first.write.parquet(f"{src}/a")
+    out, quarantine, ckpt = (str(tmp_path / n) for n in ("scores", "quarantine", "ckpt"))
+
+    def run():
+        start_scoring_stream(spark, f"{src}/*", model_path, out, quarantine, ckpt, available_now=True).awaitTermination()
+
+    run()
+    second.write.parquet(f"{src}/b")
+    run()
+    run()
+    got = stream_scores(spark, out)
+    want = score_request_table(spark, requests, model_path, str(tmp_path / "batch-quarantine"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    rejected = spark.read.parquet(quarantine).drop("batch_id")
+    assert rejected.count() == requests.count() - want.count()
+    assert rejected.where(F.size("errors") == 0).count() == 0
+
+
+def test_scoring_stream_needs_a_model(spark, data_root, tmp_path):
+    import pytest
+
+    from impressa.streaming.scoring import start_scoring_stream
+
+    with pytest.raises(FileNotFoundError):
+        start_scoring_stream(
+            spark, f"{data_root}/sf0.001", str(tmp_path / "none"), str(tmp_path / "o"), str(tmp_path / "q"),
+            str(tmp_path / "c"), available_now=True, file_glob="score_requests.parquet",
+        )
