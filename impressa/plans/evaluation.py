@@ -195,10 +195,6 @@ def round_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("model_name", "impression_id", round_half_even(F.col("y_proba"), 6).alias("click_probability"))
 
 
-def metrics_report_of(scores: DataFrame) -> DataFrame:
-    return m.metrics_report(scores)
-
-
 def model_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All six metrics per model; written as JSON records when ``out_dir`` is given."""
     report = _report(spark, data_dir)
