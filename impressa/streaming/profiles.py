@@ -76,13 +76,48 @@ def start_profile_stream(
     return writer.start()
 
 
-def current_profiles(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest profile of every user across all written batches."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("user_id").agg(
-        F.max_by(F.struct(*[c for c in PROFILE_COLUMNS if c != "user_id"]), F.col("batch_id")).alias("p")
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy("user_id").agg(
+        F.max_by(F.struct(*[c for c in PROFILE_COLUMNS if c != "user_id"]), F.col("batch_id")).alias("p"),
+        F.max("batch_id").alias("batch_id"),
     )
-    return latest.select("user_id", "p.*")
+    return latest.select("user_id", "p.*", "batch_id")
+
+
+def current_profiles(spark: SparkSession, updates_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The latest profile of every user.
+
+    Without a snapshot, every written batch is read. With one (see
+    ``snapshot_profiles``), only batches newer than the snapshot are read
+    (the batch_id folders are pruned) and merged over it.
+    """
+    updates = spark.read.parquet(updates_path)
+    if snapshot_path is None:
+        return _latest(updates).drop("batch_id")
+    snapshot = spark.read.parquet(snapshot_path)
+    last = snapshot.agg(F.max("batch_id")).first()[0]
+    newer = updates if last is None else updates.where(F.col("batch_id") > F.lit(last))
+    return _latest(snapshot.unionByName(newer.select(*snapshot.columns))).drop("batch_id")
+
+
+def snapshot_profiles(spark: SparkSession, updates_path: str, snapshot_path: str, previous: str | None = None) -> int:
+    """Write the current profiles, with the batch each came from, as a new snapshot table.
+
+    ``previous`` is an earlier snapshot to start from. Returns the number of
+    profiles written. Older batch folders stay in place; readers that pass
+    the snapshot to ``current_profiles`` no longer scan them.
+    """
+    updates = spark.read.parquet(updates_path)
+    if previous is None:
+        versions = updates
+    else:
+        prior = spark.read.parquet(previous)
+        last = prior.agg(F.max("batch_id")).first()[0]
+        newer = updates if last is None else updates.where(F.col("batch_id") > F.lit(last))
+        versions = prior.unionByName(newer.select(*prior.columns))
+    latest = _latest(versions)
+    latest.write.mode("overwrite").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path).count()
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

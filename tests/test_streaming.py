@@ -5,7 +5,7 @@ import shutil
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.sources.tables import impressions_in
-from impressa.streaming.profiles import current_profiles, start_profile_stream
+from impressa.streaming.profiles import current_profiles, snapshot_profiles, start_profile_stream
 from impressa.streaming.row_features import start_row_feature_stream
 
 
@@ -42,10 +42,14 @@ def test_profile_stream_survives_restart(spark, data_root, tmp_path):
     shutil.copytree(f"{staging}/part1", src)
     updates, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
     start_profile_stream(spark, src, updates, ckpt, available_now=True).awaitTermination()
+    snapshot = str(tmp_path / "snapshot")
+    snapshot_profiles(spark, updates, snapshot)
     for f in (tmp_path / "staging" / "part2").glob("*.parquet"):
         shutil.copy(f, f"{src}/more-{f.name}")
     start_profile_stream(spark, src, updates, ckpt, available_now=True).awaitTermination()
     got = {r.user_id: r for r in current_profiles(spark, updates).collect()}
+    merged = {r.user_id: r for r in current_profiles(spark, updates, snapshot).collect()}
+    assert merged == got
     want = {r.user_id: r for r in build_user_profiles(add_row_features(clean(df))).collect()}
     assert got.keys() == want.keys()
     for k, w in want.items():
