@@ -12,6 +12,7 @@ ETL_SCHEMA = (
     "user_id bigint, device_type string, hour_of_day int, day_of_week int, ad_category string, "
     "content_type string, historical_ctr double, session_length_sec double, clicked int"
 )
+# Made-up impressions: kept rows, an out-of-range hour and a missing user.
 ETL_ROWS = [
     (1, "ios", 9, 1, "gaming", "lockscreen", 0.1, 100.0, 1),
     (1, "ios", 25, 1, "gaming", "lockscreen", 0.1, 9000.0, 0),

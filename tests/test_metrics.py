@@ -13,6 +13,7 @@ SCHEMA = "model_name string, y_true int, y_proba double"
 
 
 def _scores(spark, labels, probs, name="m"):
+    """Made-up scored labels for one model."""
     return spark.createDataFrame([(name, y, p) for y, p in zip(labels, probs)], SCHEMA)
 
 

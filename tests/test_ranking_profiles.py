@@ -17,6 +17,7 @@ from impressa.operators.ranking import count_beyond
 
 
 def _rates(spark, rates):
+    """Made-up users with the given click rates."""
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(rates)], "user_id bigint, observed_ctr double")
 
 
