@@ -18,7 +18,7 @@ from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.operators.profiles import PROFILE_COLUMNS
 from impressa.session import scratch_dir
-from impressa.streaming.sources import impression_stream
+from impressa.streaming.sources import impression_stream, stream_location
 
 
 def running_profile_state(featured: DataFrame) -> DataFrame:
@@ -123,13 +123,30 @@ def snapshot_profiles(spark: SparkSession, updates_path: str, snapshot_path: str
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profile stream over the impressions log until caught up; return current profiles."""
     folder = scratch_dir(spark, "stream-profiles")
+    source, file_glob = stream_location(spark, f"{data_dir.rstrip('/')}/impressions.parquet")
     query = start_profile_stream(
         spark,
-        data_dir,
+        source,
         f"{folder}/updates",
         f"{folder}/checkpoint",
         available_now=True,
-        file_glob="impressions.parquet",
+        file_glob=file_glob,
     )
     query.awaitTermination()
+    if query.lastProgress is None or not _has_batches(spark, f"{folder}/updates"):
+        return spark.createDataFrame([], PROFILE_SCHEMA)
     return current_profiles(spark, f"{folder}/updates")
+
+
+PROFILE_SCHEMA = (
+    "user_id bigint, avg_historical_ctr double, observed_ctr double, avg_session_length double, "
+    "impression_count bigint, distinct_categories_seen bigint, peak_hour_ratio double"
+)
+
+
+def _has_batches(spark: SparkSession, updates_path: str) -> bool:
+    try:
+        spark.read.parquet(updates_path).schema
+        return True
+    except Exception:  # no batch has produced output yet
+        return False

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.session import scratch_dir
-from impressa.streaming.sources import impression_stream
+from impressa.schema import IMPRESSION_SCHEMA
+from impressa.streaming.sources import impression_stream, stream_location
 
 
 def start_row_feature_stream(
@@ -39,13 +40,17 @@ def start_row_feature_stream(
 def stream_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the row-feature stream over the impressions log until caught up; return the table."""
     folder = scratch_dir(spark, "stream-row-features")
+    source, file_glob = stream_location(spark, f"{data_dir.rstrip('/')}/impressions.parquet")
     query = start_row_feature_stream(
         spark,
-        data_dir,
+        source,
         f"{folder}/table",
         f"{folder}/checkpoint",
         available_now=True,
-        file_glob="impressions.parquet",
+        file_glob=file_glob,
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    try:
+        return spark.read.parquet(f"{folder}/table")
+    except Exception:  # no micro-batch ran: the table is empty
+        return add_row_features(clean(spark.createDataFrame([], IMPRESSION_SCHEMA)))
