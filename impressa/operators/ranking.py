@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from impressa.session import ensure_checkpoint_dir
 
@@ -64,9 +65,8 @@ def bucket_code(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
         (idx >= 1) & (idx <= len(splits)) & (F.try_element_at(split_array, idx) == F.col(_VALUE)),
         F.lit(False),
     )
-    return with_index.withColumn(
-        _CODE, idx * 2 + F.when(on_split, F.lit(0)).otherwise(F.lit(1))
-    ).drop(_INDEX)
+    code = idx * 2 + F.when(on_split, F.lit(0)).otherwise(F.lit(1))
+    return with_index.withColumn(_CODE, F.when(F.col(_VALUE).isNotNull(), code)).drop(_INDEX)
 
 
 ROWS_PER_BUCKET = 100_000
@@ -92,6 +92,8 @@ def count_beyond(
     break_ties: bool = False,
     rows: int | None = None,
     splits: list[float] | None = None,
+    eager_totals: bool = False,
+    partition_totals: dict | None = None,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
@@ -101,8 +103,9 @@ def count_beyond(
     get NULL. Returns the DataFrame and the number of rows seen.
 
     ``buckets`` defaults to ``buckets_for`` the row count (``rows`` when the
-    caller knows it). The distinct ``partition_by`` keys times ``2 * buckets + 3`` bounds the
-    broadcast offset table; use it with a few partitions (models, strata).
+    caller knows it). The distinct ``partition_by`` keys times
+    ``2 * buckets + 3`` bounds the table of bucket totals that is broadcast
+    back as offsets; use it with a few partitions (models, strata).
 
     With ``break_ties``, rows with equal keys (partition, value, tie_break)
     are put in some fixed order and each also counts the equal rows placed
@@ -112,14 +115,19 @@ def count_beyond(
 
     ``splits`` gives the bucket edges directly (for a value whose
     distribution is known, such as a uniform hash), skipping the quantile
-    pass; the returned row count is then ``rows`` (or -1 if not given).
-
-    The input is read twice (quantiles, then ranks); with ``materialize`` it
-    is first checkpointed to the shared checkpoint folder, so an expensive
-    input (an aggregate over a large table) is computed once.
+    pass. With ``eager_totals`` the bucket totals are computed in a pass of
+    their own and collected (their size is bounded as above), so the final
+    plan reads the input once; ``partition_totals``, if given, is filled with
+    the total weight of each partition key. The row count returned is then
+    the total weight's row count when known, else ``rows`` or -1.
+
+    The input is read more than once; with ``materialize`` it is first
+    checkpointed to the shared checkpoint folder, so an expensive input (an
+    aggregate over a large table) is computed once.
     """
+    spark = df.sparkSession
     if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
+        ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
     if buckets is None and splits is None:
         n = rows if rows is not None else df.count()
@@ -128,27 +136,33 @@ def count_beyond(
     weight_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     parts = list(partition_by)
     base = df.withColumn(_WEIGHT, weight_col)
-    present = base.where(value_col.isNotNull())
-    missing = base.where(value_col.isNull())
 
     if splits is None:
-        splits, (n_rows,) = quantile_splits(present, value_col, buckets, [F.count(F.lit(1))])
+        splits, (n_rows,) = quantile_splits(base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))])
     else:
         n_rows = rows if rows is not None else -1
-    coded = bucket_code(present, value_col, splits)
+    coded = bucket_code(base, value_col, splits)
 
     def directed(c: Column) -> Column:
         return c.desc() if descending else c.asc()
 
-    totals = coded.groupBy(*parts, _CODE).agg(F.sum(_WEIGHT).alias("__bucket_weight"))
-    before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.select(
-        *parts,
-        _CODE,
-        F.coalesce(F.sum("__bucket_weight").over(before_bucket), F.lit(0)).alias(_OFFSET),
+    totals = (
+        coded.where(F.col(_CODE).isNotNull())
+        .groupBy(*parts, _CODE)
+        .agg(F.sum(_WEIGHT).alias("__bucket_weight"), F.count(F.lit(1)).alias("__bucket_rows"))
     )
+    if eager_totals:
+        offsets, counted = _offsets_from_collected(spark, totals, parts, descending, partition_totals)
+        n_rows = counted
+    else:
+        before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        offsets = totals.select(
+            *parts,
+            _CODE,
+            F.coalesce(F.sum("__bucket_weight").over(before_bucket), F.lit(0)).alias(_OFFSET),
+        )
 
     keys = [F.col(_VALUE), *[F.col(c) for c in tie_break]]
     in_bucket = Window.partitionBy(*parts, _CODE).orderBy(*[directed(k) for k in keys])
@@ -163,16 +177,43 @@ def count_beyond(
     if tie_break:
         within = coded.withColumn("__within", ranked_within)
     else:
-        on_split = (F.col(_CODE) % 2) == 0
-        # A split bucket holds one value, so nothing in it is strictly beyond.
-        equal_values = coded.where(on_split).withColumn("__within", F.lit(0).cast("long"))
-        open_ranges = coded.where(~on_split).withColumn("__within", ranked_within)
+        # A split bucket holds one value, so nothing in it is strictly beyond;
+        # those rows (and NULL values) skip the window entirely.
+        no_window = F.coalesce((F.col(_CODE) % 2) == 0, F.lit(True))
+        equal_values = coded.where(no_window).withColumn("__within", F.lit(0).cast("long"))
+        open_ranges = coded.where(~no_window).withColumn("__within", ranked_within)
         within = equal_values.unionByName(open_ranges)
 
+    renamed = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [*parts, _CODE]], _OFFSET)
+    cond = F.col(_CODE) == F.col(f"__o_{_CODE}")
+    for c in parts:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
     result = (
-        within.join(F.broadcast(offsets), [*parts, _CODE])
-        .withColumn(out, F.col(_OFFSET) + F.col("__within"))
-        .drop(_OFFSET, "__within", _CODE, _VALUE, _WEIGHT)
+        within.join(F.broadcast(renamed), cond, "left")
+        .withColumn(out, F.when(F.col(_CODE).isNotNull(), F.col(_OFFSET) + F.col("__within")))
+        .drop(_OFFSET, "__within", _CODE, _VALUE, _WEIGHT, *[f"__o_{c}" for c in [*parts, _CODE]])
     )
-    nulls = missing.drop(_WEIGHT).withColumn(out, F.lit(None).cast(result.schema[out].dataType))
-    return result.unionByName(nulls), int(n_rows)
+    return result, int(n_rows)
+
+
+def _offsets_from_collected(spark, totals: DataFrame, parts, descending, partition_totals):
+    """Offsets per (partition, bucket) computed from the collected bucket totals (a bounded table)."""
+    rows = totals.collect()
+    by_part: dict[tuple, list] = {}
+    for r in rows:
+        by_part.setdefault(tuple(r[c] for c in parts), []).append(r)
+    out, counted = [], 0
+    for key, items in by_part.items():
+        items.sort(key=lambda r: r[_CODE], reverse=descending)
+        running = 0
+        for r in items:
+            out.append((*key, r[_CODE], running))
+            running += r["__bucket_weight"]
+            counted += r["__bucket_rows"]
+        if partition_totals is not None:
+            partition_totals[key] = running
+    fields = [totals.schema[c] for c in parts] + [
+        T.StructField(_CODE, T.IntegerType()),
+        T.StructField(_OFFSET, totals.schema["__bucket_weight"].dataType),
+    ]
+    return spark.createDataFrame(out, T.StructType(fields)), counted
