@@ -166,8 +166,12 @@ def run_tree_training(
     return TreeTrainingResult(metrics, winner, f"{model_dir}/model", f"{model_dir}/metrics")
 
 
+# Bumped whenever stored models or splits change shape, so older stores are not reused.
+MODEL_STORE_VERSION = "3"
+
+
 def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{MODEL_STORE_VERSION}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
