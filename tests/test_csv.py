@@ -1,4 +1,4 @@
-"""CSV export parsing against a brute-force reference parser, and the lossless CSV round trip."""
+"""CSV export parsing against a brute-force plain-Python parser, and the lossless CSV round trip."""
 
 import csv
 import io
@@ -11,7 +11,7 @@ from impressa.sources.csv_exports import parse_export_lines
 from impressa.sources.csv_files import read_csv, write_csv
 
 
-def _reference_parse(lines_by_file):
+def _plain_parse(lines_by_file):
     """Plain-Python reading of the same rules, for comparison."""
     out = []
     for name, lines in lines_by_file.items():
@@ -63,7 +63,7 @@ def _cell(cell, kind):
     return v if -lim <= v < lim else None
 
 
-def test_export_lines_match_reference(spark):
+def test_export_lines_match_plain_parser(spark):
     # Made-up export files with odd lines: reordered and partial headers, quoting,
     # bad numbers, carriage returns, blank, truncated and repeated lines.
     files = {
@@ -87,7 +87,7 @@ def test_export_lines_match_reference(spark):
     rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, "export_file string, line_no int, line string")
     got = [r.asDict() for r in parse_export_lines(lines).collect()]
-    want = _reference_parse(files)
+    want = _plain_parse(files)
 
     def norm(d):
         return tuple((k, "NaN" if isinstance(v, float) and math.isnan(v) else v) for k, v in sorted(d.items()))
