@@ -34,11 +34,65 @@ from impressa.operators.trees import (
     save_model,
     tree_estimator,
 )
+from impressa.plans.sql import with_featured
 from impressa.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from impressa.session import checkpoint_root, ensure_checkpoint_dir, scratch_dir
 from impressa.sources.tables import candidate_settings, impressions_in, read_impressions
 
 
+# Featured training rows and, per categorical column, its sorted labels with NULL last.
+_ENCODING_BASE_SQL = with_featured(""", rows AS (SELECT * FROM featured WHERE session_length_log IS NOT NULL),
+labels AS (
+  SELECT
+    CASE WHEN bool_or(device_type IS NULL) THEN list_append(list_sort(list_distinct(list(device_type))), NULL)
+         ELSE list_sort(list_distinct(list(device_type))) END AS l1,
+    CASE WHEN bool_or(os_version IS NULL) THEN list_append(list_sort(list_distinct(list(os_version))), NULL)
+         ELSE list_sort(list_distinct(list(os_version))) END AS l2,
+    CASE WHEN bool_or(region IS NULL) THEN list_append(list_sort(list_distinct(list(region))), NULL)
+         ELSE list_sort(list_distinct(list(region))) END AS l3,
+    CASE WHEN bool_or(ad_category IS NULL) THEN list_append(list_sort(list_distinct(list(ad_category))), NULL)
+         ELSE list_sort(list_distinct(list(ad_category))) END AS l4,
+    CASE WHEN bool_or(content_type IS NULL) THEN list_append(list_sort(list_distinct(list(content_type))), NULL)
+         ELSE list_sort(list_distinct(list(content_type))) END AS l5
+  FROM rows),
+blocks AS (
+  SELECT rows.*,
+    list_concat(
+      list_transform(l1, lambda v: CASE WHEN v IS NOT DISTINCT FROM device_type THEN 1e0 ELSE 0e0 END),
+      list_transform(l2, lambda v: CASE WHEN v IS NOT DISTINCT FROM os_version THEN 1e0 ELSE 0e0 END),
+      list_transform(l3, lambda v: CASE WHEN v IS NOT DISTINCT FROM region THEN 1e0 ELSE 0e0 END),
+      list_transform(l4, lambda v: CASE WHEN v IS NOT DISTINCT FROM ad_category THEN 1e0 ELSE 0e0 END),
+      list_transform(l5, lambda v: CASE WHEN v IS NOT DISTINCT FROM content_type THEN 1e0 ELSE 0e0 END)) AS encoded
+  FROM rows, labels)
+""")
+
+ONE_HOT_CATEGORIES_SQL = _ENCODING_BASE_SQL + "SELECT impression_id, encoded FROM blocks"
+
+TREE_FEATURE_VECTORS_SQL = _ENCODING_BASE_SQL + """
+SELECT impression_id,
+       list_concat(encoded, [CAST(hour_of_day AS DOUBLE), CAST(day_of_week AS DOUBLE), historical_ctr,
+                             session_length_log, CAST(is_peak_hour AS DOUBLE), CAST(is_weekend AS DOUBLE),
+                             CAST(device_tier AS DOUBLE)]) AS features,
+       clicked
+FROM blocks
+"""
+
+
+def _standardized(col: str) -> str:
+    return (
+        f"(CAST({col} AS DOUBLE) - avg({col}) OVER ()) / "
+        f"CASE WHEN coalesce(stddev_pop({col}) OVER (), 0) = 0 THEN 1e0 ELSE stddev_pop({col}) OVER () END"
+    )
+
+
+STANDARDIZED_NETWORK_INPUTS_SQL = _ENCODING_BASE_SQL + f"""
+SELECT impression_id,
+       list_concat(encoded, [{", ".join(_standardized(c) for c in NUMERIC_COLUMNS)}]) AS features,
+       clicked
+FROM blocks
+"""
+
+
 def training_rows(featured: DataFrame) -> DataFrame:
     """Featured rows usable by the classifiers: session_length_log must be present."""
     return featured.where(F.col("session_length_log").isNotNull())
