@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,14 +158,19 @@ def train_tree_candidates(
     train = click_label(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     encoding = fit_tree_encoding(train)
-    encoded_train = encoding.transform(train).select("features", "__label")
+    # Every candidate reads the same encoded rows; keep them (recomputable
+    # from the stored split if an executor is lost) for the duration of the fits.
+    encoded_train = encoding.transform(train).select("features", "__label").persist(StorageLevel.MEMORY_AND_DISK)
     fitted, scores = {}, []
-    for setting in candidates:
-        name = setting["model_name"]
-        regressor = tree_estimator(setting).fit(encoded_train)
-        model = assemble_model(encoding, regressor, name)
-        fitted[name] = model
-        scores.append(_test_scores(model, test, name))
+    try:
+        for setting in candidates:
+            name = setting["model_name"]
+            regressor = tree_estimator(setting).fit(encoded_train)
+            model = assemble_model(encoding, regressor, name)
+            fitted[name] = model
+            scores.append(_test_scores(model, test, name))
+    finally:
+        encoded_train.unpersist()
     all_scores = scores[0]
     for s in scores[1:]:
         all_scores = all_scores.unionByName(s)
