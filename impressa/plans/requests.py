@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from impressa.operators.requests import rejected_requests, request_features as features_of, validate_requests
@@ -96,9 +97,17 @@ def validate_score_requests(spark: SparkSession, data_dir: str, quarantine_dir:
     Rejected deliveries, with their raw body, are written to a quarantine
     table (``quarantine_dir``, or a fresh folder under the checkpoint folder).
     """
-    validated = validate_requests(score_requests_in(spark, data_dir))
-    rejected_requests(validated).write.mode("overwrite").parquet(quarantine_dir or scratch_dir(spark, "quarantine"))
-    return validated.select("request_id", "received_at", "accepted", "errors")
+    folder = scratch_dir(spark, "validation")
+    validated = validate_requests(score_requests_in(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Bodies are parsed once: both outputs are written from the kept rows.
+        rejected_requests(validated).write.mode("overwrite").parquet(quarantine_dir or f"{folder}/quarantine")
+        validated.select("request_id", "received_at", "accepted", "errors").write.mode("overwrite").parquet(
+            f"{folder}/flags"
+        )
+    finally:
+        validated.unpersist()
+    return spark.read.parquet(f"{folder}/flags")
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
