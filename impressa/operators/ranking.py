@@ -71,6 +71,7 @@ def bucket_code(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
 
 ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 2_000
+BROADCAST_OFFSET_ROWS = 200_000
 
 
 def buckets_for(rows: int) -> int:
@@ -94,13 +95,15 @@ def count_beyond(
     splits: list[float] | None = None,
     eager_totals: bool = False,
     partition_totals: dict | None = None,
+    bucket: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
     The order is by ``value`` (then ``tie_break`` columns), descending by
     default: with weight 1, ``beyond`` is the number of rows with a greater
-    value, so ``rank() - 1`` without a global sort. Rows whose value is NULL
-    get NULL. Returns the DataFrame and the number of rows seen.
+    value, so ``rank() - 1`` without a global sort. Rows whose value or
+    partition key is NULL get NULL. Returns the DataFrame and the number of
+    rows seen.
 
     ``buckets`` defaults to ``buckets_for`` the row count (``rows`` when the
     caller knows it). The distinct ``partition_by`` keys times
@@ -121,6 +124,12 @@ def count_beyond(
     the total weight of each partition key. The row count returned is then
     the total weight's row count when known, else ``rows`` or -1.
 
+    ``bucket`` replaces quantile buckets with a caller's odd integer code
+    that never decreases with the order (for a uniform hash, arithmetic on
+    the hash); it needs ``tie_break``, since every bucket is then ranked by a
+    window. Offset tables larger than BROADCAST_OFFSET_ROWS are joined by
+    key instead of broadcast.
+
     The input is read more than once; with ``materialize`` it is first
     checkpointed to the shared checkpoint folder, so an expensive input (an
     aggregate over a large table) is computed once.
@@ -129,7 +138,7 @@ def count_beyond(
     if materialize:
         ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    if buckets is None and splits is None:
+    if buckets is None and splits is None and bucket is None:
         n = rows if rows is not None else df.count()
         buckets = buckets_for(n)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -137,11 +146,21 @@ def count_beyond(
     parts = list(partition_by)
     base = df.withColumn(_WEIGHT, weight_col)
 
-    if splits is None:
-        splits, (n_rows,) = quantile_splits(base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))])
-    else:
+    if bucket is not None:
+        if not tie_break:
+            raise ValueError("a caller's bucket code needs tie_break columns")
         n_rows = rows if rows is not None else -1
-    coded = bucket_code(base, value_col, splits)
+        coded = base.withColumn(_VALUE, value_col.cast("double")).withColumn(
+            _CODE, F.when(F.col(_VALUE).isNotNull(), bucket.cast("int"))
+        )
+    else:
+        if splits is None:
+            splits, (n_rows,) = quantile_splits(
+                base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))]
+            )
+        else:
+            n_rows = rows if rows is not None else -1
+        coded = bucket_code(base, value_col, splits)
 
     def directed(c: Column) -> Column:
         return c.desc() if descending else c.asc()
@@ -151,10 +170,13 @@ def count_beyond(
         .groupBy(*parts, _CODE)
         .agg(F.sum(_WEIGHT).alias("__bucket_weight"), F.count(F.lit(1)).alias("__bucket_rows"))
     )
+    small_offsets = True
     if eager_totals:
         offsets, counted = _offsets_from_collected(spark, totals, parts, descending, partition_totals)
         n_rows = counted
     else:
+        if bucket is not None or (splits is not None and 2 * len(splits) + 3 > BROADCAST_OFFSET_ROWS):
+            small_offsets = False
         before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(
             Window.unboundedPreceding, -1
         )
@@ -184,12 +206,16 @@ def count_beyond(
         open_ranges = coded.where(~no_window).withColumn("__within", ranked_within)
         within = equal_values.unionByName(open_ranges)
 
+    # Plain key equality, so the join reuses the (partition, bucket)
+    # partitioning of the ranked rows; a NULL partition key gets NULL.
     renamed = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [*parts, _CODE]], _OFFSET)
     cond = F.col(_CODE) == F.col(f"__o_{_CODE}")
     for c in parts:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+        cond = cond & (F.col(c) == F.col(f"__o_{c}"))
+    # Bounded offset tables are broadcast; larger ones join by key, and the
+    # ranked rows are already partitioned by (partition, bucket) for it.
     result = (
-        within.join(F.broadcast(renamed), cond, "left")
+        within.join(F.broadcast(renamed) if small_offsets else renamed, cond, "left")
         .withColumn(out, F.when(F.col(_CODE).isNotNull(), F.col(_OFFSET) + F.col("__within")))
         .drop(_OFFSET, "__within", _CODE, _VALUE, _WEIGHT, *[f"__o_{c}" for c in [*parts, _CODE]])
     )

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impressa.operators.ranking import MAX_BUCKETS, count_beyond
+from impressa.operators.ranking import ROWS_PER_BUCKET, count_beyond
 
 
 def stratum_quotas(counts: dict, test_share: float) -> dict:
@@ -43,16 +43,20 @@ def stratified_split(
     Rows are ordered within their stratum by a seeded hash of all their
     values, then by the values themselves (identical rows, being
     interchangeable, in any order); a row is test when fewer rows than the
-    stratum's quota come before it. One pass counts rows per stratum and hash
-    bucket, and one shuffle ranks the rows.
+    stratum's quota come before it. One pass counts the strata; one plan totals
+    the hash buckets and ranks the rows with a single shuffle of the table.
     """
     columns = df.columns
+    strata = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
+    n = sum(strata.values())
+    quotas = stratum_quotas(strata, test_share)
+    # xxHash64 is uniform over the 64-bit range, so equal-width hash ranges
+    # are buckets of about equal size: about ROWS_PER_BUCKET rows each, with
+    # no quantile pass and no cap as the table grows.
+    buckets = max(16, n // ROWS_PER_BUCKET)
     keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
-    # xxHash64 is uniform over the 64-bit range, so equal-width edges give
-    # buckets of about equal size without a quantile pass; the bucket totals
-    # pass also yields the stratum sizes.
-    edges = [-(2.0**63) + i * (2.0**64) / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    strata: dict = {}
+    position = (F.col("__h").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+    bucket = F.least(F.floor(position * buckets), F.lit(buckets - 1)) * 2 + 1
     ranked, _ = count_beyond(
         keyed,
         F.col("__h").cast("double"),
@@ -62,11 +66,9 @@ def stratified_split(
         out="__before",
         materialize=False,
         break_ties=True,
-        splits=edges,
-        eager_totals=True,
-        partition_totals=strata,
+        rows=n,
+        bucket=bucket,
     )
-    quotas = stratum_quotas({k[0]: v for k, v in strata.items()}, test_share)
     quota_map = F.create_map(*[x for k, q in quotas.items() if k is not None for x in (F.lit(k), F.lit(q))])
     is_test = F.col("__before") < quota_map[F.col(label)]
     return ranked.withColumn(out, F.when(is_test, "test").otherwise("train")).select(*columns, out)
