@@ -84,3 +84,19 @@ def test_select_best_prefers_earliest_on_ties(spark):
     df = spark.createDataFrame([("a", 2, 0.6), ("b", 1, 0.6), ("c", 3, None)], "model_name string, position int, roc_auc double")
     best = [r.model_name for r in m.select_best(df).where("is_best").collect()]
     assert best == ["b"]
+
+
+def test_binned_auc_with_concentrated_scores_and_rare_positives(spark):
+    # Made-up scores squeezed into [0.1, 0.11] with 2% positives: bins must follow
+    # each class's own distribution to stay within the error bound.
+    rng = random.Random(11)
+    rows = []
+    for _ in range(20000):
+        y = 1 if rng.random() < 0.02 else 0
+        p = 0.1 + 0.01 * (rng.random() ** (0.7 if y else 1.0))
+        rows.append(("m", y, round(p, 6)))
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = m.roc_auc(df).first().roc_auc
+    binned = m.binned_roc_auc(df).first()
+    assert binned.bins_used <= 1000
+    assert abs(binned.roc_auc - exact) <= 0.005
