@@ -60,10 +60,11 @@ def test_percentile_equals_percent_rank(spark, data_root):
     assert ours.count() == profile.count()
 
 
-def test_approx_percentile_bound_and_monotone(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_percentile_bound_and_monotone(spark, data_root, scale):
     from impressa.plans.profiles import profiles_of
 
-    profile = profiles_of(spark, f"{data_root}/sf0.01")
+    profile = profiles_of(spark, f"{data_root}/{scale}")
     exact = engagement_percentile(profile).select("user_id", "observed_ctr", F.col("engagement_percentile").alias("p"))
     approx = approx_engagement_percentile(profile).select("user_id", "engagement_percentile")
     both = exact.join(approx, "user_id").collect()
