@@ -8,4 +8,4 @@ Everything is expressed as DataFrame / MLlib / Structured Streaming work so
 it runs unchanged from a laptop to a large cluster.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
