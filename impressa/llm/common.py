@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,25 @@ def words(text: Column) -> Column:
 def unit_hash(*cols: Column, seed: int) -> Column:
     """A reproducible draw in [0, 1) from the values of ``cols``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 11) / F.lit(float(1 << 53))
+
+
+def slices(batch, text_col: str, max_chars: int = 1_000_000):
+    """Cut an Arrow batch into runs of rows whose texts add up to about ``max_chars``.
+
+    Bounds what a Python task holds at once, whatever the batch size; a longer
+    text is a slice of its own.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False).cumsum()
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(sizes.searchsorted(before + max_chars)))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate the runs ``values[start : start + length]``."""
+    ends = lengths.cumsum()
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
