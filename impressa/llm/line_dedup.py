@@ -62,7 +62,8 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("cuts"))
     )
     cuts = stored(cuts, "line-cuts").withColumnRenamed("doc_id", "cut_id")
-    rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left")
+    # The cuts grow with the documents, so they are merged, not broadcast, at every size.
+    rows = docs.select(F.struct("*").alias("row")).join(cuts.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     # What stays are the runs between neighbouring cuts: linear in the number of lines.
     bounds = F.concat(F.array(F.lit(-1)), F.col("cuts"), F.array(F.size("lines")))
