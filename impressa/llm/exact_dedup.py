@@ -35,11 +35,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id",
         "n_chars",
         F.char_length("content").alias("length"),
-        F.xxhash64(F.left("content", F.lit(prefix_chars))).alias("prefix"),
+        F.hash(F.left("content", F.lit(prefix_chars))).alias("prefix"),
         "content",
     )
     keys = stored(texts.drop("content"), "dedup-keys")
-    lengths = keys.groupBy("length").count().where("count > 1").drop("count")
+    lengths = stored(keys.groupBy("length").count().where("count > 1").drop("count"), "dedup-lengths")
     prefixes = keys.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1").drop("count")
     prefixes = stored(prefixes, "dedup-prefixes")
 
