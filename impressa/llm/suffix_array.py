@@ -26,7 +26,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(tied):
         suffixes = order[tied]
         group, follow = rank[suffixes], rank[np.minimum(suffixes + step, n)]
-        by = np.lexsort((follow, group))
+        by = np.argsort(group * (n + 2) + follow)
         suffixes, group, follow = suffixes[by], group[by], follow[by]
         order[tied] = suffixes
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (follow[1:] != follow[:-1])])
@@ -47,18 +47,20 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray) ->
     n = len(text)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    padded = np.append(text.astype(np.int16), -1)
+    # Eight bytes from each position, the first one lowest, are compared at a time.
+    eight = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(8, np.uint8)), 8)[: n + 1].copy().view("<u8")[:, 0]
     shared = np.zeros(n, np.int64)
     at, end = starts.copy(), np.append(starts[1:], n)
     length = np.zeros(len(starts), np.int64)
     while len(at):
         other = before[at]
         length = np.where(other < 0, 0, np.maximum(length - 1, 0))
-        grow = np.flatnonzero(other >= 0)
+        grow, most = np.flatnonzero(other >= 0), n - np.maximum(at, other)
         while len(grow):
-            a, b = at[grow] + length[grow], other[grow] + length[grow]
-            grow = grow[(np.maximum(a, b) < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])]
-            length[grow] += 1
+            differ = eight[at[grow] + length[grow]] ^ eight[other[grow] + length[grow]]
+            equal = np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3
+            length[grow] = np.minimum(length[grow] + equal, most[grow])
+            grow = grow[(equal == 8) & (length[grow] < most[grow])]
         shared[at] = length
         at = at + 1
         go = at < end

@@ -27,7 +27,7 @@ from impressa.llm.repeats import (
 from impressa.llm.suffix_array import common_prefixes, suffix_array
 
 #: Bytes per suffix array.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 #: Anchors with more distinct contexts than this are compared by window hashes instead.
 MAX_RIVALS = 20_000
 
@@ -68,9 +68,10 @@ class Shard:
         string = np.empty(len(data), np.int64)
         string[order] = (shared < window).cumsum()
         places = np.flatnonzero(self.whole)
-        _, first = np.unique(string[places], return_index=True)
+        first = np.zeros(len(data) + 1, np.int64)
+        first[string[places[::-1]]] = places[::-1]  # the leftmost place is written last
         self.repeated = self.whole.copy()
-        self.repeated[places[first]] = False
+        self.repeated[first[string[places]]] = False
         self.data, self.anchors = data, anchors
 
     def merge(self, anchor: int, seen: np.ndarray, window: int) -> np.ndarray:
