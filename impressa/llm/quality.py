@@ -146,7 +146,8 @@ def judge_quality(docs: DataFrame, max_distance: float = 5.0, min_rows: int = 20
     """
     judged = text_statistics(docs)
     judged = judged.withColumn("base_failed", fails_base_rules(F.col("stats")))
-    return _verdicts(judged, max_distance, min_rows)
+    # Stored with their texts: the fit and the verdict read the statistics many times.
+    return _verdicts(stored(judged, "judged-texts"), max_distance, min_rows)
 
 
 def _verdicts(judged: DataFrame, max_distance: float, min_rows: int) -> DataFrame:
