@@ -22,7 +22,7 @@ def stratum_quotas(counts: dict, test_share: float) -> dict:
     """Test rows per stratum: floor of the proportional share plus largest remainders."""
     n = sum(counts.values())
     n_test = math.ceil(test_share * n)
-    exact = {k: n_test * c / n for k, c in counts.items()} if n else {}
+    exact = {k: test_share * c for k, c in counts.items()}
     quotas = {k: math.floor(v) for k, v in exact.items()}
     remainder = n_test - sum(quotas.values())
     order = sorted(exact, key=lambda k: (-(exact[k] - quotas[k]), str(k)))
@@ -49,6 +49,8 @@ def stratified_split(
     columns = df.columns
     strata = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
     n = sum(strata.values())
+    if not n:
+        return df.withColumn(out, F.lit("train"))
     quotas = stratum_quotas(strata, test_share)
     # xxHash64 is uniform over the 64-bit range, so equal-width hash ranges
     # are buckets of about equal size: about ROWS_PER_BUCKET rows each, with

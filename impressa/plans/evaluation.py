@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from impressa.functions.numeric import round_half_even
 from impressa.operators import metrics as m
+from impressa.session import scratch_dir
 from impressa.sources.tables import candidates_in, model_scores_in
 
 # Usable rows and confusion counts per model at threshold 0.5.
@@ -196,22 +197,22 @@ def round_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All six metrics per model; written as JSON records when ``out_dir`` is given."""
+    """All six metrics per model, also written as JSON records to ``out_dir`` (a fresh folder if not given)."""
     report = _report(spark, data_dir)
-    if out_dir is not None:
-        report.coalesce(1).write.mode("overwrite").json(out_dir)
+    report.coalesce(1).write.mode("overwrite").json(out_dir or scratch_dir(spark, "metrics-report"))
     return report
 
 
 def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tree candidates' metrics from logged predictions, flagging the held-out winner.
 
-    Fails when no candidate has a ROC-AUC. With ``out_dir``, writes one JSON
-    record holding best_model and every candidate's metrics.
+    Fails when no candidate has a ROC-AUC. Writes one JSON record
+    holding best_model and every candidate's metrics to ``out_dir`` (a fresh
+    folder if not given). Candidates without scores have NULL metrics.
     """
     candidates = candidates_in(spark, data_dir).where(F.col("is_tree_candidate")).select("model_name", "position")
     scores = model_scores_in(spark, data_dir).join(F.broadcast(candidates.select("model_name")), "model_name", "left_semi")
-    report = m.metrics_report(scores).join(F.broadcast(candidates), "model_name")
+    report = candidates.join(m.metrics_report(scores), "model_name", "left")
     columns = ["position", "model_name", "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss", "is_best"]
     # One row per candidate: small enough to compute once and keep.
     rows = m.select_best(report).select(*columns).collect()
@@ -222,10 +223,9 @@ def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         "position int, model_name string, accuracy double, precision double, recall double, f1 double, "
         "roc_auc double, log_loss double, is_best boolean",
     )
-    if out_dir is not None:
-        record = flagged.agg(
-            F.max(F.when(F.col("is_best"), F.col("model_name"))).alias("best_model"),
-            F.collect_list(F.struct(*[c for c in flagged.columns if c != "is_best"])).alias("results"),
-        )
-        record.coalesce(1).write.mode("overwrite").json(out_dir)
+    record = flagged.agg(
+        F.max(F.when(F.col("is_best"), F.col("model_name"))).alias("best_model"),
+        F.collect_list(F.struct(*[c for c in flagged.columns if c != "is_best"])).alias("results"),
+    )
+    record.coalesce(1).write.mode("overwrite").json(out_dir or scratch_dir(spark, "best-model"))
     return flagged

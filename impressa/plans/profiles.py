@@ -101,38 +101,32 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_historical_ctr_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean past click rate per user."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.avg("historical_ctr").alias("avg_historical_ctr"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "avg_historical_ctr")
 
 
 def observed_ctr_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per impression per user."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.avg("clicked").alias("observed_ctr"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "observed_ctr")
 
 
 def avg_session_length_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean capped session length per user."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.avg("session_length_sec").alias("avg_session_length"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "avg_session_length")
 
 
 def impressions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned impressions per user."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.count(F.lit(1)).alias("impression_count"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "impression_count")
 
 
 def distinct_categories_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct ad categories each user has seen."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.count_distinct("ad_category").alias("distinct_categories_seen"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "distinct_categories_seen")
 
 
 def peak_hour_ratio_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each user's impressions shown in peak hours."""
-    df = featured_impressions(spark, data_dir)
-    return df.groupBy("user_id").agg(F.avg("is_peak_hour").alias("peak_hour_ratio"))
+    return prof.user_measures(featured_impressions(spark, data_dir), "peak_hour_ratio")
 
 
 def profile_without_peak_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,21 +104,10 @@ def featured_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persisted_split(
-    spark: SparkSession, rows: DataFrame, folder: str, seed: int = 42, reuse: bool = False
+    spark: SparkSession, rows: DataFrame, folder: str, seed: int = 42, test_share: float = 0.2
 ) -> DataFrame:
-    """Split once and store it, so every candidate trains and tests on the same rows.
-
-    With ``reuse``, a split already stored in ``folder`` (by an earlier job
-    on the same rows and seed) is read instead of recomputed.
-    """
-    if reuse:
-        try:
-            stored = spark.read.parquet(folder)
-            stored.schema
-            return stored
-        except Exception:  # nothing stored yet
-            pass
-    stratified_split(rows, seed=seed).write.mode("overwrite").parquet(folder)
+    """Split once and store it, so every candidate trains and tests on the same rows."""
+    stratified_split(rows, seed=seed, test_share=test_share).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -146,7 +135,7 @@ def train_tree_candidates(
     candidates: list[dict],
     work_dir: str,
     seed: int = 42,
-    split_path: str | None = None,
+    test_share: float = 0.2,
 ) -> tuple[dict, DataFrame, DataFrame]:
     """Fit every tree candidate on one persisted split.
 
@@ -154,7 +143,7 @@ def train_tree_candidates(
     (model_name, impression_id, y_true, y_proba) and the test rows.
     """
     ensure_checkpoint_dir(spark)
-    split = persisted_split(spark, rows, split_path or f"{work_dir}/split", seed, reuse=split_path is not None)
+    split = persisted_split(spark, rows, f"{work_dir}/split", seed, test_share)
     train = click_label(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     encoding = fit_tree_encoding(train)
@@ -183,20 +172,18 @@ def run_tree_training(
     model_dir: str,
     candidates: list[dict],
     seed: int = 42,
-    split_path: str | None = None,
+    test_share: float = 0.2,
 ) -> TreeTrainingResult:
     """Tree job entry point: impressions Parquet at ``features_path`` to a saved winner under ``model_dir``.
 
     Writes ``model_dir/model`` (the winner), ``model_dir/metrics`` (one JSON
     record: best_model and every candidate's metrics) and
     ``model_dir/test_scores`` (held-out predictions of every candidate).
-    ``split_path`` names a split to reuse (or to store) for other jobs on the
-    same rows and seed.
     """
     tree_candidates = [c for c in candidates if c.get("is_tree_candidate")]
     tree_candidates.sort(key=lambda c: c["position"])
     rows = training_rows(add_row_features(clean(read_impressions(spark, features_path))))
-    fitted, scores, _ = train_tree_candidates(spark, rows, tree_candidates, f"{model_dir}/work", seed, split_path)
+    fitted, scores, _ = train_tree_candidates(spark, rows, tree_candidates, f"{model_dir}/work", seed, test_share)
     scores.write.mode("overwrite").parquet(f"{model_dir}/test_scores")
     logged = spark.read.parquet(f"{model_dir}/test_scores")
     positions = spark.createDataFrame(
@@ -226,22 +213,23 @@ def run_tree_training(
     return TreeTrainingResult(metrics, winner, f"{model_dir}/model", f"{model_dir}/metrics")
 
 
-# Bumped whenever stored models or splits change shape, so older stores are not reused.
-MODEL_STORE_VERSION = "3"
+# Bumped whenever stored models change shape, so older stores are not reused.
+MODEL_STORE_VERSION = "4"
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(f"{MODEL_STORE_VERSION}:{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Names the input files (path, size, time of change) and the candidate settings."""
+    files = impressions_in(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    settings = sorted(map(repr, candidate_settings(spark, data_dir)))
+    return hashlib.sha1(repr((MODEL_STORE_VERSION, tuple(state), settings)).encode()).hexdigest()[:16]
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
-    """Where jobs store models and shared splits for a data folder (under the shared checkpoint folder)."""
-    return f"{checkpoint_root(spark)}/impressa/models/{_data_key(data_dir)}"
-
-
-def shared_split_path(spark: SparkSession, data_dir: str) -> str:
-    """The seeded split of a data folder's training rows, shared by the tree and network jobs."""
-    return f"{models_root(spark, data_dir)}/split"
+    """Where jobs store models of a data folder: new input files or settings have a new place."""
+    return f"{checkpoint_root(spark)}/impressa/models/{_data_key(spark, data_dir)}"
 
 
 def tree_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -258,7 +246,6 @@ def ensure_tree_model(spark: SparkSession, data_dir: str) -> str:
             f"{data_dir.rstrip('/')}/impressions.parquet",
             model_dir,
             candidate_settings(spark, data_dir),
-            split_path=shared_split_path(spark, data_dir),
         )
     return f"{model_dir}/model"
 
@@ -273,30 +260,34 @@ def train_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{data_dir.rstrip('/')}/impressions.parquet",
         tree_model_dir(spark, data_dir),
         candidate_settings(spark, data_dir),
-        split_path=shared_split_path(spark, data_dir),
     )
     return result.metrics
 
 
-def _single_candidate_scores(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    settings = [c for c in candidate_settings(spark, data_dir) if c["family"] == family]
-    if not settings:
-        raise ValueError(f"no candidate of family {family!r}")
+def candidate(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """Settings of the candidate called ``name``."""
+    found = [c for c in candidate_settings(spark, data_dir) if c["model_name"] == name]
+    if not found:
+        raise ValueError(f"no candidate {name!r}")
+    return found[0]
+
+
+def _candidate_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = featured_training_rows(spark, data_dir)
-    _, scores, test = train_tree_candidates(
-        spark, rows, settings[:1], scratch_dir(spark, f"train-{family}"), split_path=shared_split_path(spark, data_dir)
+    _, scores, _ = train_tree_candidates(
+        spark, rows, [candidate(spark, data_dir, name)], scratch_dir(spark, f"train-{name}")
     )
     return scores.select("impression_id", F.col("y_true").alias("clicked"), F.col("y_proba").alias("click_probability"))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out click probabilities of the decision-tree candidate."""
-    return _single_candidate_scores(spark, data_dir, "tree")
+    return _candidate_scores(spark, data_dir, "decision_tree")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out click probabilities of the random-forest candidate."""
-    return _single_candidate_scores(spark, data_dir, "forest")
+    return _candidate_scores(spark, data_dir, "random_forest")
 
 
 def tree_click_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/impressa/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; storage and permission errors are raised, not taken for an absence."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -44,7 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = IMPRESSION_S
     string) and cast by name, so the file's column order does not matter and
     columns missing from the header read as NULL.
     """
-    reader = spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("multiLine", "true").option("enforceSchema", "false").option("mode", "PERMISSIVE")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     # An unquoted empty cell is NULL and a quoted one is "": the reader's NULL

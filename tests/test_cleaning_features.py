@@ -12,21 +12,23 @@ ETL_SCHEMA = (
     "user_id bigint, device_type string, hour_of_day int, day_of_week int, ad_category string, "
     "content_type string, historical_ctr double, session_length_sec double, clicked int"
 )
-# Made-up impressions: kept rows, an out-of-range hour and a missing user.
-ETL_ROWS = [
-    (1, "ios", 9, 1, "gaming", "lockscreen", 0.1, 100.0, 1),
-    (1, "ios", 25, 1, "gaming", "lockscreen", 0.1, 9000.0, 0),
-    (2, "mid_android", 10, 6, "news", "video", 0.2, 50.0, 0),
-    (2, "mid_android", 10, 6, "news", "video", 0.2, 60.0, 1),
-    (None, "ios", 9, 1, "gaming", "lockscreen", 0.1, 100.0, 1),
-]
-
-
-def test_etl_rows_keep_three_and_derive_features(spark):
-    df = add_row_features(clean(spark.createDataFrame(ETL_ROWS, ETL_SCHEMA)))
-    rows = sorted(df.select("is_peak_hour", "is_weekend", "device_tier", "session_length_log").collect())
-    got = [(r[0], r[1], r[2], round(r[3], 6)) for r in rows]
-    assert got == sorted([(1, 0, 3, 4.615121), (0, 1, 2, 3.931826), (0, 1, 2, 4.110874)])
+
+
+def _impressions(spark, **changes):
+    """A made-up impression, and one copy per changed column value."""
+    base = dict(user_id=71, device_type="flagship_android", hour_of_day=19, day_of_week=5, ad_category="travel",
+                content_type="story", historical_ctr=0.27, session_length_sec=812.0, clicked=0)
+    rows = [base, *({**base, column: value} for column, values in changes.items() for value in values)]
+    names = [f.split()[0] for f in ETL_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], ETL_SCHEMA)
+
+
+def test_cleaning_drops_each_kind_of_bad_row_and_features_follow(spark):
+    df = _impressions(spark, user_id=[None], hour_of_day=[24, -1, None], historical_ctr=[1.2, -0.1], session_length_sec=[7300.0])
+    rows = add_row_features(clean(df)).orderBy("session_length_sec").collect()
+    assert [r.session_length_sec for r in rows] == [812.0, 5000.0]
+    assert [round(r.session_length_log, 9) for r in rows] == [round(math.log1p(x), 9) for x in (812.0, 5000.0)]
+    assert {(r.is_weekend, r.device_tier) for r in rows} == {(1, 3)}
 
 
 def test_bounds_are_kept_and_everything_else_dropped(spark):

@@ -1,7 +1,5 @@
 """Model invariants: trees, save/load, segmentation, silhouette and network gradients."""
 
-import random
-
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeansModel
@@ -9,50 +7,54 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from impressa.operators import segments as seg
-from impressa.operators.encoding import fit_tree_encoding
 from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
-from impressa.operators.trees import assemble_model, click_label, load_model, save_model, tree_estimator
-
-
-def _training_frame(spark, n=300, seed=1):
-    # Made-up impressions: every column drawn independently, label from historical_ctr.
-    rng = random.Random(seed)
-    rows = []
-    for i in range(n):
-        ctr = rng.random() * 0.3
-        rows.append((
-            i, rng.choice(["ios", "mid_android"]), rng.choice(["v12", "v13"]), rng.choice(["north", "south"]),
-            rng.choice(["gaming", "news"]), rng.choice(["lockscreen", "video"]), rng.randint(0, 23), rng.randint(0, 6),
-            ctr, rng.random() * 5, rng.randint(0, 1), rng.randint(0, 1), rng.randint(1, 3), int(ctr > 0.15),
-        ))
-    return spark.createDataFrame(
-        rows,
-        "impression_id long, device_type string, os_version string, region string, ad_category string, "
-        "content_type string, hour_of_day int, day_of_week int, historical_ctr double, session_length_log double, "
-        "is_peak_hour int, is_weekend int, device_tier int, clicked int",
-    )
-
-
-def test_small_tree_scores_and_reload(spark, tmp_path):
-    df = _training_frame(spark)
-    enc = fit_tree_encoding(df)
-    assert len(enc.transform(df).first()["features"]) == 17
-    fitted = tree_estimator({"family": "tree", "max_depth": 3, "min_rows_per_leaf": 5, "random_state": 42}).fit(
-        enc.transform(click_label(df))
-    )
-    assert fitted.numNodes > 1
-    model = assemble_model(enc, fitted, "decision_tree")
-    probs = [r.click_probability for r in model.transform(df).collect()]
-    assert len(probs) == 300 and all(0.0 <= p <= 1.0 for p in probs)
-    save_model(spark, model, "decision_tree", str(tmp_path / "m"))
-    reloaded, meta = load_model(spark, str(tmp_path / "m"))
-    assert meta["model_name"] == "decision_tree"
-    again = [r.click_probability for r in reloaded.transform(df).collect()]
-    assert again == probs
+from impressa.operators.trees import load_model
+from impressa.plans import segmentation, training
+from impressa.plans.profiles import user_profiles
+
+
+def _auc(rows):
+    """Share of (click, no click) pairs that the score puts in order; ties count half."""
+    clicked = np.array([r.click_probability for r in rows if r.clicked == 1])
+    other = np.sort([r.click_probability for r in rows if r.clicked != 1])
+    below, upto = np.searchsorted(other, clicked), np.searchsorted(other, clicked, side="right")
+    return float((below + upto).mean() / 2 / len(other))
+
+
+def test_tree_and_forest_rank_held_out_clicks(spark, data_root):
+    tree = _auc(training.train_decision_tree(spark, f"{data_root}/sf0.01").collect())
+    forest = _auc(training.train_random_forest(spark, f"{data_root}/sf0.01").collect())
+    assert tree > 0.5 and forest > 0.5 and forest >= tree - 0.02
+
+
+def test_saved_model_scores_like_the_original(spark, data_root, tmp_path):
+    rows = training.model_save_load_roundtrip(spark, f"{data_root}/sf0.001").collect()
+    assert rows and all(r.score_before == r.score_after for r in rows)
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path / "missing"))
 
 
+def test_stored_models_follow_the_input_files(spark, data_root, tmp_path):
+    data_dir = str(tmp_path)
+    spark.read.parquet(f"{data_root}/sf0.001/candidates.parquet").write.parquet(f"{data_dir}/candidates.parquet")
+    impressions = spark.read.parquet(f"{data_root}/sf0.001/impressions.parquet")
+    impressions.limit(500).write.parquet(f"{data_dir}/impressions.parquet")
+    before = segmentation.segment_summary(spark, data_dir).agg({"users": "sum"}).first()[0]
+    impressions.write.mode("overwrite").parquet(f"{data_dir}/impressions.parquet")
+    after = segmentation.segment_summary(spark, data_dir).agg({"users": "sum"}).first()[0]
+    assert before < after == user_profiles(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("users", [1, 2, 3])
+def test_few_users_get_segments(spark, users):
+    # Made-up profiles; with three users two of them are alike.
+    rows = [(u, 0.1, 0.2 * (u % 2), 100.0 + 50 * (u % 2), 10, 2, 0.5) for u in range(users)]
+    profiles = spark.createDataFrame(rows, "user_id long, avg_historical_ctr double, observed_ctr double, avg_session_length double, impression_count long, distinct_categories_seen long, peak_hour_ratio double")
+    assigned = seg.assign(seg.fit_segments(profiles), profiles)
+    assert assigned.select("segment").distinct().count() == min(users, 2)
+    assert (seg.silhouette(assigned) is None) == (users == 1)
+
+
 def test_silhouette_of_fixed_segments(spark):
     pts = [(0.0, 0), (1.0, 0), (3.0, 0), (10.0, 1), (12.0, 1), (30.0, 2)]
     schema = StructType([StructField("scaled", VectorUDT()), StructField("segment", IntegerType())])

@@ -1,5 +1,6 @@
 """Stratified split quotas and determinism; category encoding and scaling rules."""
 
+import random
 import math
 
 from pyspark.ml.functions import vector_to_array
@@ -49,3 +50,16 @@ def test_population_standardisation(spark):
     stage = standardize_stage(df, ["hour_of_day", "day_of_week"])
     got = [(r.hour_of_day__std, r.day_of_week__std) for r in stage.transform(df).collect()]
     assert got == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_quotas_stay_within_one_of_each_share():
+    rng = random.Random(4)
+    for _ in range(300):
+        counts = {k: rng.randint(0, 10_000) for k in range(rng.randint(1, 6))}
+        quotas = stratum_quotas(counts, 0.2)
+        assert sum(quotas.values()) == math.ceil(0.2 * sum(counts.values()))
+        assert all(abs(quotas[k] - 0.2 * c) <= 1 for k, c in counts.items())
+
+
+def test_split_of_no_rows_is_empty(spark):
+    assert stratified_split(spark.createDataFrame([], "clicked int, x int")).count() == 0
