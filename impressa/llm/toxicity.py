@@ -40,14 +40,14 @@ class Features:
         return [zlib.crc32(f.encode()) & self.mask for f in forms]
 
     def __call__(self, text: str | None) -> np.ndarray:
-        if len(self.known) > 300_000:
+        if len(self.known) > 50_000:
             self.known.clear()
         found: set[int] = set()
         for word in set(LETTERS.findall((text or "").lower())):
             if word not in self.known:
                 self.known[word] = self.of_word(word)
             found.update(self.known[word])
-        return np.fromiter(found, np.int64, len(found))
+        return np.fromiter(found, np.int32, len(found))
 
 
 def _sigmoid(z):
@@ -66,7 +66,7 @@ class ToxicityModel:
 
 def _sparse(texts: pd.Series, features: Features) -> tuple[np.ndarray, np.ndarray]:
     rows = [features(t) for t in texts]
-    return np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    return np.concatenate([*rows, np.empty(0, np.int32)]), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
 
 
 def fit_nnpu(positive: pd.Series, unlabelled: pd.Series, prior: float, bits: int = 20, epochs: int = 150, rate: float = 0.03, decay: float = 2e-4) -> ToxicityModel:
