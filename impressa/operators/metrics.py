@@ -259,3 +259,20 @@ def select_best(report: DataFrame, position: str = "position", metric: str = "ro
     return report.withColumn(
         "is_best", (F.row_number().over(order) == 1) & F.col(metric).isNotNull()
     )
+
+
+def calibration(scores: DataFrame, bands: int = 20) -> DataFrame:
+    """Rows, mean predicted and observed click rate per model and score band.
+
+    A score belongs to the band k with k / bands <= score < (k + 1) / bands, and
+    a score of 1 to the last one. Rows without a label or with a score outside
+    [0, 1] are left out.
+    """
+    p = F.col("y_proba")
+    near = F.floor(p * bands)
+    # The product may round across an edge, so the edges themselves decide.
+    band = F.when(p < near / F.lit(float(bands)), near - 1).when(p >= (near + 1) / F.lit(float(bands)), near + 1).otherwise(near)
+    rows = scores.where(F.col("y_true").isNotNull() & p.between(0.0, 1.0))
+    return rows.groupBy("model_name", F.least(band, F.lit(bands - 1)).cast("int").alias("band")).agg(
+        F.count("*").alias("scored"), F.avg("y_proba").alias("mean_predicted"), F.avg(F.when(F.col("y_true") == 1, 1.0).otherwise(0.0)).alias("observed_ctr")
+    )

@@ -126,6 +126,18 @@ SELECT model_name, impression_id, y_true, y_proba, CAST(y_proba >= 0.5 AS INTEGE
 FROM model_scores
 """
 
+CALIBRATION_BY_MODEL_SQL = """
+WITH usable AS (
+  SELECT *, CAST(least(floor(y_proba * 20), 19) AS INTEGER) AS near FROM model_scores
+  WHERE y_true IS NOT NULL AND y_proba BETWEEN 0 AND 1),
+banded AS (
+  SELECT *, CASE WHEN y_proba < near / 20e0 THEN near - 1
+                 WHEN near < 19 AND y_proba >= (near + 1) / 20e0 THEN near + 1 ELSE near END AS band FROM usable)
+SELECT model_name, band, count(*) AS scored, avg(y_proba) AS mean_predicted,
+       avg(CASE WHEN y_true = 1 THEN 1e0 ELSE 0e0 END) AS observed_ctr
+FROM banded GROUP BY model_name, band
+"""
+
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.metrics_report(model_scores_in(spark, data_dir))
@@ -181,6 +193,11 @@ def metrics_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.metrics_at_thresholds(model_scores_in(spark, data_dir))
 
 
+def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted against observed click rate per model in 20 score bands of equal width."""
+    return m.calibration(model_scores_in(spark, data_dir), bands=20)
+
+
 def threshold_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Logged probabilities turned into 0/1 click predictions."""
     df = model_scores_in(spark, data_dir)

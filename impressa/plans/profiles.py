@@ -9,7 +9,7 @@ from impressa.operators import profiles as prof
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.plans.sql import with_clean, with_featured, with_profiles
-from impressa.sources.tables import impressions_in
+from impressa.sources.tables import category_views_in, impressions_in
 
 USER_PROFILES_SQL = with_profiles("SELECT * FROM profiles")
 
@@ -124,6 +124,17 @@ def distinct_categories_per_user(spark: SparkSession, data_dir: str) -> DataFram
     return prof.user_measures(featured_impressions(spark, data_dir), "distinct_categories_seen")
 
 
+def approx_distinct_categories_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct fine categories per user; exact in practice for users with few.
+
+    One sketch per user merges across tasks, so no (user, category) pairs are
+    shuffled. Categories are hashed first, as sketches skip empty strings.
+    """
+    category = F.when(F.col("fine_category").isNotNull(), F.xxhash64("fine_category"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(category, F.lit(12)))
+    return category_views_in(spark, data_dir).groupBy("user_id").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("approx_categories"))
+
+
 def peak_hour_ratio_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each user's impressions shown in peak hours."""
     return prof.user_measures(featured_impressions(spark, data_dir), "peak_hour_ratio")

@@ -63,6 +63,16 @@ def candidates_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_candidates(spark, table_path(data_dir, "candidates"))
 
 
+def stored_segments_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment of each user, as the segmentation job stored it."""
+    return spark.read.schema("user_id long, segment int").parquet(table_path(data_dir, "stored_segments"))
+
+
+def category_views_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine ad categories that users have seen, one row per view."""
+    return spark.read.schema("user_id long, fine_category string").parquet(table_path(data_dir, "category_views"))
+
+
 def candidate_settings(spark: SparkSession, data_dir: str) -> list[dict]:
     """The candidates table as a list of dicts in position order.
 
