@@ -8,11 +8,12 @@ count of negatives ranked below each distinct score.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impressa.operators.ranking import bucket_code, count_beyond
+from impressa.operators.ranking import count_beyond
 from impressa.schema import FLOAT64_EPS
 
 
@@ -126,17 +127,20 @@ def roc_auc(
     return _auc_from_ranked(ranked, group_by)
 
 
-def _auc_from_ranked(ranked: DataFrame, group_by) -> DataFrame:
+def _auc_from_ranked(ranked: DataFrame, group_by, *extra: Column) -> DataFrame:
+    """ROC-AUC per group from counts per score; ``extra`` aggregates are appended."""
     agg = ranked.groupBy(*group_by).agg(
         F.sum(F.col("__pos").cast("double") * (F.col("__neg_below").cast("double") + F.col("__neg") / 2.0)).alias("__num"),
         F.sum("__pos").alias("__p"),
         F.sum("__neg").alias("__n"),
+        *extra,
     )
     return agg.select(
         *group_by,
         F.when((F.col("__p") > 0) & (F.col("__n") > 0), F.col("__num") / (F.col("__p").cast("double") * F.col("__n"))).alias(
             "roc_auc"
         ),
+        *agg.columns[len(group_by) + 3 :],
     )
 
 
@@ -150,47 +154,29 @@ def binned_roc_auc(
     """ROC-AUC from at most ``max_thresholds`` score bins per group, without sorting rows.
 
     Bin edges are approximate quantiles of the positives' and of the
-    negatives' scores (computed together), so no open bin holds more than
-    about 1 / (max_thresholds / 4) of either class; pairs inside one bin count
-    as ties, which bounds the error by half that share. Scores equal to an
-    edge form a bin of their own, so heavily tied scores are exact.
+    negatives' scores, so no open bin holds more than about
+    1 / (max_thresholds / 4) of either class; pairs inside one bin count as
+    ties, which bounds the error by half that share. Scores equal to an edge
+    form a bin of their own, so heavily tied scores are exact. One pass finds
+    the edges and one counts, whatever the number of groups.
     Returns roc_auc and bins_used per group.
     """
     rows = usable(scores, label, score)
     per_class = max(2, (max_thresholds - 1) // 4)
     pcts = [i / per_class for i in range(1, per_class)]
-    edges = (
-        rows.groupBy(*group_by, (F.col(label) == 1).alias("__is_pos"))
-        .agg(F.percentile_approx(F.col(score), pcts, 40 * per_class).alias("__q"))
-        .collect()
-    )
-    # Per group, a bounded list of edges (at most 2 * per_class values).
-    group_edges: dict[tuple, set] = {}
-    for r in edges:
-        key = tuple(r[c] for c in group_by)
-        group_edges.setdefault(key, set()).update(q for q in (r["__q"] or []) if q is not None)
-    # Bin the distinct (group, score) counts, not the raw rows.
-    counts = _score_counts(scores, group_by, label, score)
-    parts = []
-    for key, qs in group_edges.items():
-        cond = F.lit(True)
-        for c, v in zip(group_by, key):
-            cond = cond & (F.col(c) == F.lit(v) if v is not None else F.col(c).isNull())
-        parts.append(bucket_code(counts.where(cond), F.col(score), sorted(qs)))
-    if not parts:
-        empty = counts.limit(0)
-        return empty.select(*group_by, F.lit(None).cast("double").alias("roc_auc"), F.lit(0).alias("bins_used"))
-    coded = parts[0]
-    for p in parts[1:]:
-        coded = coded.unionByName(p)
-    bins = coded.groupBy(*group_by, "__rank_code").agg(
-        F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg")
-    )
-    below = Window.partitionBy(*group_by).orderBy("__rank_code").rowsBetween(Window.unboundedPreceding, -1)
+    per_label = rows.groupBy(*group_by, (F.col(label) == 1).alias("__is_pos")).agg(F.percentile_approx(F.col(score), pcts, 40 * per_class).alias("__q"))
+    edges = per_label.groupBy(*[F.col(c).alias(f"__e_{c}") for c in group_by]).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("__q")))).alias("__edges"))
+    same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__e_{c}")) for c in group_by])
+    # Edges at or below the score, by halving steps; a step past the last edge compares with NULL.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range((2 * per_class).bit_length()))])
+    at_or_below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get("__edges", n + step - 1) <= F.col(score), n + step).otherwise(n))
+    binned = rows.join(edges, same_group).withColumn("__n", at_or_below)
+    on_edge = F.coalesce(F.get("__edges", F.col("__n") - 1) == F.col(score), F.lit(False))
+    pos = (F.col(label) == 1).cast("long")
+    bins = binned.groupBy(*group_by, (2 * F.col("__n") - on_edge.cast("int")).alias("__bin")).agg(F.sum(pos).alias("__pos"), F.sum(1 - pos).alias("__neg"))
+    below = Window.partitionBy(*group_by).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
     ranked = bins.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
-    auc = _auc_from_ranked(ranked, group_by)
-    used = bins.groupBy(*group_by).agg(F.count(F.lit(1)).cast("int").alias("bins_used"))
-    return auc.join(used, list(group_by)).select(*group_by, "roc_auc", "bins_used")
+    return _auc_from_ranked(ranked, group_by, F.count("*").cast("int").alias("bins_used"))
 
 
 def metrics_report(

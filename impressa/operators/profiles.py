@@ -49,14 +49,16 @@ def engagement_percentile(profile: DataFrame, buckets: int | None = None) -> Dat
 
     r is 1 plus the number of users with a strictly greater observed_ctr, so
     the most engaged user gets 0.0, equal rates share a value, and a lone user
-    gets 0.0. Computed with bucketed ranks (no single-partition sort).
+    gets 0.0. Users are counted per distinct rate first: rates are fractions of
+    small numbers, so far fewer rows are ranked than there are users.
     """
-    ranked, n = count_beyond(profile, "observed_ctr", descending=True, buckets=buckets, out="__greater")
-    denom = float(max(n - 1, 1))
-    return ranked.withColumn(
-        "engagement_percentile",
-        F.when(F.lit(n) <= 1, F.lit(0.0)).otherwise(F.col("__greater") / F.lit(denom)),
-    ).drop("__greater")
+    ensure_checkpoint_dir(profile.sparkSession)
+    profile = profile.checkpoint(eager=True)
+    n = profile.count()
+    rates = profile.groupBy("observed_ctr").agg(F.count("*").alias("__users"))
+    ranked, _ = count_beyond(rates, "observed_ctr", weight="__users", descending=True, buckets=buckets, out="__greater")
+    percentile = ranked.select("observed_ctr", (F.col("__greater") / F.lit(float(max(n - 1, 1)))).alias("engagement_percentile"))
+    return profile.join(percentile, "observed_ctr", "left").select(*profile.columns, "engagement_percentile")
 
 
 def approx_engagement_percentile(profile: DataFrame, buckets: int = 400) -> DataFrame:

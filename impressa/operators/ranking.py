@@ -3,8 +3,7 @@
 ``Window.orderBy`` with no partitioning sorts the whole table in one task.
 Instead, rows are cut into at most ``2 * buckets + 3`` ordered buckets at
 approximate quantiles of the ordering value; each bucket is ranked by its own
-window, and the bucket totals (a table of bounded size) are broadcast back as
-offsets. Values that land exactly on a quantile form a bucket of equal values,
+window, and the bucket totals (a small table) are joined back as offsets. Values that land exactly on a quantile form a bucket of equal values,
 so a value shared by a large share of the rows (a hot tie) never reaches a
 window at all. The result is exact: approximation only decides where the
 buckets are cut, not what is counted.
@@ -18,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from impressa.session import ensure_checkpoint_dir
 
@@ -71,7 +69,6 @@ def bucket_code(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
 
 ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 2_000
-BROADCAST_OFFSET_ROWS = 200_000
 
 
 def buckets_for(rows: int) -> int:
@@ -92,9 +89,6 @@ def count_beyond(
     materialize: bool = True,
     break_ties: bool = False,
     rows: int | None = None,
-    splits: list[float] | None = None,
-    eager_totals: bool = False,
-    partition_totals: dict | None = None,
     bucket: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """For each row, the total weight of rows in its partition that come strictly before it.
@@ -107,8 +101,8 @@ def count_beyond(
 
     ``buckets`` defaults to ``buckets_for`` the row count (``rows`` when the
     caller knows it). The distinct ``partition_by`` keys times
-    ``2 * buckets + 3`` bounds the table of bucket totals that is broadcast
-    back as offsets; use it with a few partitions (models, strata).
+    ``2 * buckets + 3`` bounds the table of bucket totals that is joined
+    back as offsets.
 
     With ``break_ties``, rows with equal keys (partition, value, tie_break)
     are put in some fixed order and each also counts the equal rows placed
@@ -116,19 +110,10 @@ def count_beyond(
     are interchangeable (then which copy comes first does not matter) or
     when keys never repeat.
 
-    ``splits`` gives the bucket edges directly (for a value whose
-    distribution is known, such as a uniform hash), skipping the quantile
-    pass. With ``eager_totals`` the bucket totals are computed in a pass of
-    their own and collected (their size is bounded as above), so the final
-    plan reads the input once; ``partition_totals``, if given, is filled with
-    the total weight of each partition key. The row count returned is then
-    the total weight's row count when known, else ``rows`` or -1.
-
     ``bucket`` replaces quantile buckets with a caller's odd integer code
     that never decreases with the order (for a uniform hash, arithmetic on
     the hash); it needs ``tie_break``, since every bucket is then ranked by a
-    window. Offset tables larger than BROADCAST_OFFSET_ROWS are joined by
-    key instead of broadcast.
+    window.
 
     The input is read more than once; with ``materialize`` it is first
     checkpointed to the shared checkpoint folder, so an expensive input (an
@@ -138,7 +123,7 @@ def count_beyond(
     if materialize:
         ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    if buckets is None and splits is None and bucket is None:
+    if buckets is None and bucket is None:
         n = rows if rows is not None else df.count()
         buckets = buckets_for(n)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -154,12 +139,7 @@ def count_beyond(
             _CODE, F.when(F.col(_VALUE).isNotNull(), bucket.cast("int"))
         )
     else:
-        if splits is None:
-            splits, (n_rows,) = quantile_splits(
-                base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))]
-            )
-        else:
-            n_rows = rows if rows is not None else -1
+        splits, (n_rows,) = quantile_splits(base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))])
         coded = bucket_code(base, value_col, splits)
 
     def directed(c: Column) -> Column:
@@ -170,21 +150,8 @@ def count_beyond(
         .groupBy(*parts, _CODE)
         .agg(F.sum(_WEIGHT).alias("__bucket_weight"), F.count(F.lit(1)).alias("__bucket_rows"))
     )
-    small_offsets = True
-    if eager_totals:
-        offsets, counted = _offsets_from_collected(spark, totals, parts, descending, partition_totals)
-        n_rows = counted
-    else:
-        if bucket is not None or (splits is not None and 2 * len(splits) + 3 > BROADCAST_OFFSET_ROWS):
-            small_offsets = False
-        before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        offsets = totals.select(
-            *parts,
-            _CODE,
-            F.coalesce(F.sum("__bucket_weight").over(before_bucket), F.lit(0)).alias(_OFFSET),
-        )
+    before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, _CODE, F.coalesce(F.sum("__bucket_weight").over(before_bucket), F.lit(0)).alias(_OFFSET))
 
     keys = [F.col(_VALUE), *[F.col(c) for c in tie_break]]
     in_bucket = Window.partitionBy(*parts, _CODE).orderBy(*[directed(k) for k in keys])
@@ -212,34 +179,10 @@ def count_beyond(
     cond = F.col(_CODE) == F.col(f"__o_{_CODE}")
     for c in parts:
         cond = cond & (F.col(c) == F.col(f"__o_{c}"))
-    # Bounded offset tables are broadcast; larger ones join by key, and the
-    # ranked rows are already partitioned by (partition, bucket) for it.
+    # The ranked rows are already partitioned by (partition, bucket), so a large offset table joins without moving them.
     result = (
-        within.join(F.broadcast(renamed) if small_offsets else renamed, cond, "left")
+        within.join(renamed, cond, "left")
         .withColumn(out, F.when(F.col(_CODE).isNotNull(), F.col(_OFFSET) + F.col("__within")))
         .drop(_OFFSET, "__within", _CODE, _VALUE, _WEIGHT, *[f"__o_{c}" for c in [*parts, _CODE]])
     )
     return result, int(n_rows)
-
-
-def _offsets_from_collected(spark, totals: DataFrame, parts, descending, partition_totals):
-    """Offsets per (partition, bucket) computed from the collected bucket totals (a bounded table)."""
-    rows = totals.collect()
-    by_part: dict[tuple, list] = {}
-    for r in rows:
-        by_part.setdefault(tuple(r[c] for c in parts), []).append(r)
-    out, counted = [], 0
-    for key, items in by_part.items():
-        items.sort(key=lambda r: r[_CODE], reverse=descending)
-        running = 0
-        for r in items:
-            out.append((*key, r[_CODE], running))
-            running += r["__bucket_weight"]
-            counted += r["__bucket_rows"]
-        if partition_totals is not None:
-            partition_totals[key] = running
-    fields = [totals.schema[c] for c in parts] + [
-        T.StructField(_CODE, T.IntegerType()),
-        T.StructField(_OFFSET, totals.schema["__bucket_weight"].dataType),
-    ]
-    return spark.createDataFrame(out, T.StructType(fields)), counted
