@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from impressa.operators import segments as seg
 from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
 from impressa.operators.trees import load_model
-from impressa.plans import segmentation, training
+from impressa.plans import network, segmentation, training
 from impressa.plans.profiles import user_profiles
 
 
@@ -76,6 +76,18 @@ def test_segments_are_nearest_centres(spark, data_root):
     assert len({r.segment for r in assigned}) >= 2
 
 
+def test_network_does_not_depend_on_input_files(spark, data_root, tmp_path):
+    impressions, weights = spark.read.parquet(f"{data_root}/sf0.01/impressions.parquet"), []
+    for files in (1, 5):
+        impressions.repartition(files).write.parquet(f"{tmp_path}/in{files}")
+        result = network.run_network_training(spark, f"{tmp_path}/in{files}", f"{tmp_path}/net{files}", rows_per_replica=3000)
+        losses = [r.loss for r in result.losses.orderBy("epoch").collect()]
+        assert len(losses) == 8 and losses[-1] < losses[0]
+        assert result.metrics.first().roc_auc > 0.5
+        weights.append(network.load_network(spark, result.model_path)[0].params)
+    assert np.abs(weights[0] - weights[1]).max() < 1e-9
+
+
 def test_network_gradient_matches_finite_differences():
     shape = NetworkShape(5, (4, 3), dropout=0.0)
     params = init_params(shape, 3)
