@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
@@ -213,6 +214,37 @@ def run_tree_training(
     return TreeTrainingResult(metrics, winner, f"{model_dir}/model", f"{model_dir}/metrics")
 
 
+def learning_curve(
+    spark: SparkSession,
+    features_path: str,
+    candidates: list[dict],
+    test_shares: tuple[float, ...] = (0.2, 0.5, 0.8),
+    seed: int = 42,
+) -> DataFrame:
+    """Held-out quality of every tree candidate at several test shares.
+
+    Trains on the row features that the ETL stored at ``features_path``. A
+    quality that still rises as the test share falls says that more training
+    rows would help. Returns test_share, model_name, train_rows, test_rows,
+    roc_auc and log_loss.
+    """
+    rows = training_rows(spark.read.parquet(features_path))
+    chosen = [c for c in candidates if c["is_tree_candidate"]]
+    points = []
+    for share in test_shares:
+        work_dir = scratch_dir(spark, "learning-curve")
+        _, scores, _ = train_tree_candidates(spark, rows, chosen, work_dir, seed, share)
+        scores.write.parquet(f"{work_dir}/test_scores")
+        sizes = dict(spark.read.parquet(f"{work_dir}/split").groupBy("split").count().collect())
+        names = spark.createDataFrame(
+            [(share, c["model_name"], sizes.get("train", 0), sizes.get("test", 0)) for c in chosen],
+            "test_share double, model_name string, train_rows long, test_rows long",
+        )
+        report = m.metrics_report(spark.read.parquet(f"{work_dir}/test_scores"))
+        points.append(names.join(report.select("model_name", "roc_auc", "log_loss"), "model_name", "left").select(*names.columns, "roc_auc", "log_loss"))
+    return reduce(DataFrame.unionByName, points)
+
+
 # Bumped whenever stored models change shape, so older stores are not reused.
 MODEL_STORE_VERSION = "4"
 

@@ -63,6 +63,11 @@ def candidates_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_candidates(spark, table_path(data_dir, "candidates"))
 
 
+def request_outcomes_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of scoring requests, one row per report; a click may be reported late."""
+    return spark.read.schema("request_id long, clicked int").parquet(table_path(data_dir, "request_outcomes"))
+
+
 def stored_segments_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment of each user, as the segmentation job stored it."""
     return spark.read.schema("user_id long, segment int").parquet(table_path(data_dir, "stored_segments"))
