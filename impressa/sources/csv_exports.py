@@ -8,7 +8,9 @@ names the columns, and each data line is typed by that header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.functions.parsing import parse_cells
@@ -35,34 +37,56 @@ def split_csv_line(line: F.Column) -> F.Column:
 
 
 def parse_export_lines(lines: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
-    """Typed impression rows from export lines: one row per well-formed data line.
+    """Typed impression rows from export lines (export_file, line_no, line), whose line 1 is the header."""
+    headers = lines.where(F.col("line_no") == 1).select("export_file", F.col("line").alias("header"))
+    return parse_lines(lines.where(F.col("line_no") > 1).select("export_file", "line_no", "line"), headers, fields)
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
+    """Typed rows from ``lines``, each by its file's row in ``headers`` (export_file, header).
 
     A trailing carriage return is dropped. Blank lines, lines with an
     unclosed quote and lines whose field count differs from their file's
     header are skipped; repeated lines are kept. Columns a header lacks are
-    NULL; cells that do not parse as their column's type are NULL.
+    NULL; cells that do not parse as their column's type are NULL. Other
+    columns of ``lines`` are kept.
     """
-    text = lines.select(
-        "export_file",
-        "line_no",
-        F.regexp_replace(F.col("line"), "\r$", "").alias("__text"),
-    )
-    headers = text.where(F.col("line_no") == 1).select(
-        "export_file",
-        F.transform(split_csv_line(F.col("__text")), lambda h: F.trim(h)).alias("__header"),
+    keys = [c for c in lines.columns if c != "line"]
+    names = headers.select(
+        "export_file", F.transform(split_csv_line(without_return(F.col("header"))), lambda h: F.trim(h)).alias("__header")
     )
     data = (
-        text.where((F.col("line_no") > 1) & (F.col("__text") != ""))
+        lines.withColumn("__text", without_return(F.col("line")))
+        .where(F.col("__text") != "")
         .withColumn("__fields", split_csv_line(F.col("__text")))
         .where(F.col("__fields").isNotNull())
     )
     # One header row per file; the join is by file, so a skewed file only
     # skews the data side, which adaptive execution splits.
-    joined = data.join(headers, "export_file").where(F.size("__fields") == F.size("__header"))
+    joined = data.join(names, "export_file").where(F.size("__fields") == F.size("__header"))
     cells = {}
     for name, _ in fields:
         pos = F.array_position(F.col("__header"), F.lit(name)).cast("int")
         cells[f"__cell_{name}"] = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
-    raw = joined.select("export_file", "line_no", *[v.alias(k) for k, v in cells.items()])
-    typed = parse_cells(raw, dict(fields))
-    return typed.select("export_file", "line_no", *[name for name, _ in fields])
+    raw = joined.select(*keys, *[v.alias(k) for k, v in cells.items()])
+    return parse_cells(raw, dict(fields)).select(*keys, *[name for name, _ in fields])
+
+
+def without_return(line: F.Column) -> F.Column:
+    return F.regexp_replace(line, "\r$", "")
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files below ``folder``: export_file (path within the folder), line, at, opens_file.
+
+    ``at`` grows along a file's block; ``opens_file`` marks the block that a file begins with.
+    """
+    root = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return text.select(
+        F.substr(path, F.instr(path, root) + len(root)).alias("export_file"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("at"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+    )

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from impressa.plans.etl import run_etl_on_csv_folder
 from impressa.schema import EXPORT_FIELDS, IMPRESSION_SCHEMA
 from impressa.sources.csv_exports import parse_export_lines
 from impressa.sources.csv_files import read_csv, write_csv
@@ -118,3 +119,20 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert back.schema == IMPRESSION_SCHEMA
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert back.where(F.col("device_type") == "").count() == 1
+
+
+def test_folder_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up files: another column order, a blank and a broken line, carriage returns, and a header alone.
+    head = "user_id,device_type,hour_of_day,day_of_week,ad_category,historical_ctr,clicked"
+    files = {
+        "day 1/a+b.csv": f"{head}\n1,ios,9,2,news,0.5,1\n\n1,ios,9,2,news,0.5,1\n2,ios,77,2,news,0.5,1\n2,ios\n",
+        "b.csv": "clicked,historical_ctr,ad_category,day_of_week,hour_of_day,device_type,user_id\r\n0,0.25,toys,3,4,web,7\r\n",
+        "c.csv": head,
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text, newline="")
+    result, report = run_etl_on_csv_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(map(tuple, report.collect())) == [("b.csv", 1, 1, 1, 0), ("c.csv", 0, 0, 0, 0), ("day 1/a+b.csv", 4, 3, 2, 2)]
+    row = spark.read.parquet(result.row_features_path).where("export_file = 'b.csv'").first()
+    assert (row.user_id, row.device_type, row.historical_ctr) == (7, "web", 0.25) and result.profile_count == 2
