@@ -118,12 +118,13 @@ def repeated_runs(docs: DataFrame, tokens: Callable, window: int, group: int, wi
     may be repeats. ``within`` counts earlier runs of the same document.
     """
     runs = runs_of(docs, tokens, window, group)
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the joins by anchor aren't tied to an aggregate's shuffle and may split a very common anchor.
+    again = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     runs = stored(runs.join(again, "anchor", "left_semi"), "repeated-runs")
     heads = stored(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first")).alias("head")), "run-heads")
     place = F.struct("doc_id", "first")
     later = place > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
-    rivals = heads.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    rivals = stored(heads.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1"), "anchor-rivals")
     judged = runs.join(heads, ["anchor", "content"])
     return judged.where(later).select("doc_id", "first", "last"), judged.where(~later).join(rivals, "anchor").select("doc_id", "anchor", "first", "last", "rivals")
 
