@@ -17,26 +17,30 @@ def squeezed(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE + "+", "")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128, carry: tuple[str, ...] = ()) -> DataFrame:
     """Find texts that are equal apart from white space, and the row of each group that stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
-    ``kept``. The row with the longest original text stays, then the smallest
+    ``kept``, and the columns named in ``carry``. The row with the longest original text stays, then the smallest
     id. NULL texts equal empty ones. Rows that repeat an id count as members of
     their group, and all rows with the id that stays are kept. NULL ids lose
     every tie. Other columns are ignored; an empty table gives an empty result.
     """
     content = squeezed(F.col(text_col))
+    # In a struct, so that no name meets one used here.
+    carried = ["carried"] if carry else []
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("n_chars"),
         content.alias("content"),
+        *(F.struct(*carry).alias(c) for c in carried),
     ).select(
         "doc_id",
         "n_chars",
         F.char_length("content").alias("length"),
         F.hash(F.left("content", F.lit(prefix_chars))).alias("prefix"),
         "content",
+        *carried,
     )
     keys = stored(texts.drop("content"), "dedup-keys")
     lengths = stored(keys.groupBy("length").count().where("count > 1").drop("count"), "dedup-lengths")
@@ -44,19 +48,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prefixes = stored(prefixes, "dedup-prefixes")
 
     hashed = stored(
-        texts.join(prefixes, ["length", "prefix"], "left_semi").select("doc_id", "n_chars", F.sha2("content", 256).alias("digest")),
+        texts.join(prefixes, ["length", "prefix"], "left_semi").select("doc_id", "n_chars", F.sha2("content", 256).alias("digest"), *carried),
         "dedup-digests",
     )
     # Longest original first, then the smallest id; a struct minimum combines before the shuffle.
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("no_id"), F.col("doc_id")))
     groups = hashed.groupBy("digest").agg(best.doc_id.alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
-    single = keys.join(prefixes, ["length", "prefix"], "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return repeated.unionByName(single).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    repeated = hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size", *carried)
+    single = keys.join(prefixes, ["length", "prefix"], "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *carried)
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return repeated.unionByName(single).select("doc_id", "keep_id", "group_size", kept, *(F.col("carried")[c].alias(c) for c in carry))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays? With the digest of each text."""
     docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(squeezed(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(docs.withColumn("text_sha256", F.sha2(squeezed(F.col("text")), 256)), carry=("text_sha256",))

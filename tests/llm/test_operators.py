@@ -1,5 +1,7 @@
 """Corpus operators against plain versions, on small made-up texts that include odd rows."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,14 @@ def test_exact_duplicates(docs):
     assert got[1].group_size == 3 and sum(r.kept for r in got.values()) == 8
 
 
+def test_each_row_has_one_digest_whatever_its_id(spark, tmp_path):
+    rows = [(1, "a b"), (1, "ab"), (1, "c"), (None, "d"), (None, "a\tb"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = exact_dedup.duplicate_documents(spark, str(tmp_path)).collect()
+    want = [(i, hashlib.sha256("".join((t or "").split()).encode()).hexdigest()) for i, t in rows]
+    assert sorted((str(r.doc_id), r.text_sha256) for r in got) == sorted((str(i), d) for i, d in want)
+
+
 def test_mix_shares_excess_and_never_exceeds_three_copies(spark):
     rows = [(i, "one two three four", s) for i, s in enumerate(["a"] * 10 + ["b"] * 200 + [None] * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
