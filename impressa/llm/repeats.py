@@ -95,60 +95,75 @@ def _encoded(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def with_versions(docs: DataFrame) -> DataFrame:
+    """doc_id, version, text. Rows that share an id but not the text differ by ``version``.
+
+    It is a hash of the text, so every later read of ``docs`` finds the same. In
+    a table without repeated ids it stays 0, as hashes hardly compress and would
+    go through every shuffle.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    unique = rows.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
+    return rows.select("doc_id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("version"), "text")
+
+
 def runs_of(docs: DataFrame, tokens: Callable, window: int, group: int) -> DataFrame:
-    """Runs of all texts: doc_id, anchor, content, first, last."""
+    """Runs of all texts: doc_id, version, anchor, content, first, last."""
 
     def find(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 text, *columns = anchor_runs(*tokens(_encoded(part.column("text"))), window, group)
-                ids = part.column("doc_id").take(pa.array(text))
+                ids, versions = (part.column(c).take(pa.array(text)) for c in ("doc_id", "version"))
                 anchor, content, first, last = columns
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor), pa.array(content), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["doc_id", "anchor", "content", "first", "last"])
+                yield pa.RecordBatch.from_arrays([ids, versions, pa.array(anchor), pa.array(content), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["doc_id", "version", "anchor", "content", "first", "last"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, anchor long, content long, first int, last int")
+    return docs.mapInArrow(find, "doc_id long, version long, anchor long, content long, first int, last int")
 
 
 def repeated_runs(docs: DataFrame, tokens: Callable, window: int, group: int, within: bool) -> tuple[DataFrame, DataFrame]:
     """Split the runs that may hold repeats into settled and open ones.
 
-    Settled: (doc_id, first, last), runs with an equal run earlier on; all
+    ``docs`` comes from ``with_versions``.
+    Settled: (doc_id, version, first, last), runs with an equal run earlier on; all
     their windows are repeats. Open: other runs whose anchor also names runs of
-    other content (doc_id, anchor, first, last, rivals); some of their windows
-    may be repeats. ``within`` counts earlier runs of the same document.
+    other content (doc_id, version, anchor, first, last, rivals); some of their
+    windows may be repeats. ``within`` counts earlier runs of the same document,
+    and those of its versions with a smaller number.
     """
     runs = runs_of(docs, tokens, window, group)
     # Stored, so that the joins by anchor aren't tied to an aggregate's shuffle and may split a very common anchor.
     again = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     runs = stored(runs.join(again, "anchor", "left_semi"), "repeated-runs")
-    heads = stored(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first")).alias("head")), "run-heads")
-    place = F.struct("doc_id", "first")
+    heads = stored(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "version", "first")).alias("head")), "run-heads")
+    place = F.struct("doc_id", "version", "first")
     later = place > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
     rivals = stored(heads.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1"), "anchor-rivals")
     judged = runs.join(heads, ["anchor", "content"])
-    return judged.where(later).select("doc_id", "first", "last"), judged.where(~later).join(rivals, "anchor").select("doc_id", "anchor", "first", "last", "rivals")
+    return judged.where(later).select("doc_id", "version", "first", "last"), judged.where(~later).join(rivals, "anchor").select("doc_id", "version", "anchor", "first", "last", "rivals")
 
 
 def repeated_windows(windows: DataFrame, within: bool) -> DataFrame:
-    """(doc_id, first, last) of each window (doc_id, at, hash) that equals an earlier one.
+    """(doc_id, version, first, last) of each window (doc_id, version, at, hash) that equals an earlier one.
 
     The earliest place of each hash is a minimum that combines before the
     shuffle, so a passage that stands in every document is no hot group.
     """
-    heads = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = F.struct("doc_id", "at") > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
-    return windows.join(heads, "hash").where(later).select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    heads = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "version", "at")).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = F.struct("doc_id", "version", "at") > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
+    return windows.join(heads, "hash").where(later).select("doc_id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
-def covered(spans: DataFrame) -> DataFrame:
-    """All spans of each document in one array, for one cut of its text."""
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+def covered(spans: DataFrame, *more: str, name: str = "spans") -> DataFrame:
+    """All spans of each text in one array, for one cut of it; rows that are wholly equal share theirs."""
+    return spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*more, "first", "last")).alias(name))
 
 
-def with_texts(docs: DataFrame, per_doc: DataFrame, how: str = "left") -> DataFrame:
-    """doc_id, text and the columns of ``per_doc``, merged at every size since both grow with the documents."""
-    right = per_doc.withColumnRenamed("doc_id", "span_id").hint("merge")
-    return docs.select(F.col("doc_id").cast("long"), "text").join(right, F.col("doc_id") == F.col("span_id"), how).drop("span_id")
+def with_texts(docs: DataFrame, per_text: DataFrame, how: str = "left") -> DataFrame:
+    """``docs`` and the columns of ``per_text``, merged at every size since both grow with the documents."""
+    right = per_text.withColumnsRenamed({"doc_id": "span_id", "version": "span_version"}).hint("merge")
+    same = (F.col("doc_id") == F.col("span_id")) & (F.col("version") == F.col("span_version"))
+    return docs.join(right, same, how).drop("span_id", "span_version")
 
 
 def flags(size: int, spans, window: int) -> np.ndarray:

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm.common import read_table, slices, stored
-from impressa.llm.repeats import Sequence, covered, flags, open_stretches, repeated_runs, repeated_windows, with_texts, word_tokens
+from impressa.llm.repeats import Sequence, covered, flags, open_stretches, repeated_runs, repeated_windows, with_texts, with_versions, word_tokens
 
 
 def _window_hashes(docs: DataFrame, open_runs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, at, hash) of every window in the open runs."""
+    """(doc_id, version, at, hash) of every window in the open runs."""
 
     def find(batches):
         for batch in batches:
-            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
+            for row, (doc_id, version, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text")))):
                 spans = open_stretches(batch, row)
                 starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(spans.field("first").to_pylist(), spans.field("last").to_pylist())])
                 tokens, _ = word_tokens([text.encode()])
                 hashes = Sequence(tokens).stretch(starts, starts + window)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc_id)), pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64))], ["doc_id", "at", "hash"])
+                ids, versions = (pa.array(np.full(len(starts), v, np.int64)) for v in (doc_id, version))
+                yield pa.RecordBatch.from_arrays([ids, versions, pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64))], ["doc_id", "version", "at", "hash"])
 
-    return with_texts(docs, covered(open_runs), "inner").mapInArrow(find, "doc_id long, at int, hash long")
+    return with_texts(docs, covered(open_runs), "inner").mapInArrow(find, "doc_id long, version long, at int, hash long")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -32,9 +33,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     Returns doc_id, n_words, n_removed and ``text``: the words that stay,
     joined by single spaces. Repeats are judged on the texts as given, so the
     smallest id keeps a passage. NULL, empty and short texts lose nothing.
-    Rows that repeat an id count as one document. Other columns are ignored;
+    Rows that repeat an id are versions of one document: each is cut by its own
+    text, and none because of another. Other columns are ignored;
     rows with a NULL id are never cut.
     """
+    docs = with_versions(docs)
     settled, open_runs = repeated_runs(docs, word_tokens, window, group=3, within=False)
     windows = stored(_window_hashes(docs, open_runs, window), "open-windows")
     spans = stored(settled.unionByName(repeated_windows(windows, within=False)), "repeated-passages")

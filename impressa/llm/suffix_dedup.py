@@ -23,6 +23,7 @@ from impressa.llm.repeats import (
     repeated_runs,
     repeated_windows,
     with_texts,
+    with_versions,
 )
 from impressa.llm.suffix_array import common_prefixes, suffix_array
 
@@ -33,23 +34,24 @@ MAX_RIVALS = 20_000
 
 
 def _pieces(docs: DataFrame, open_runs: DataFrame, window: int) -> DataFrame:
-    """(anchor, rivals, doc_id, at, piece): the bytes of each open run."""
+    """(anchor, rivals, doc_id, version, at, piece): the bytes of each open run."""
 
     def cut(batches):
         for batch in batches:
-            columns = {c: [] for c in ("anchor", "rivals", "doc_id", "at", "piece")}
-            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist())):
+            columns = {c: [] for c in ("anchor", "rivals", "doc_id", "version", "at", "piece")}
+            for row, (doc_id, version, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist())):
                 for run in batch.column("runs")[row].as_py():
                     columns["anchor"].append(run["anchor"])
                     columns["rivals"].append(run["rivals"])
                     columns["doc_id"].append(doc_id)
+                    columns["version"].append(version)
                     columns["at"].append(run["first"])
                     columns["piece"].append(text[run["first"] : run["last"] + window])
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), types)], list(columns))
 
-    runs = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "rivals", "first", "last")).alias("runs"))
-    return with_texts(docs, runs, "inner").mapInArrow(cut, "anchor long, rivals long, doc_id long, at int, piece binary")
+    runs = covered(open_runs, "anchor", "rivals", name="runs")
+    return with_texts(docs, runs, "inner").mapInArrow(cut, "anchor long, rivals long, doc_id long, version long, at int, piece binary")
 
 
 class Shard:
@@ -91,6 +93,19 @@ class Shard:
         return self.piece[first], self.offset[first], self.offset[last]
 
 
+def _once(batches):
+    """Sorted pieces without those that stand at the same place as the one before: they come from wholly equal rows."""
+    before = None
+    for batch in batches:
+        if batch.num_rows:
+            places = np.column_stack([batch.column(c).to_numpy() for c in ("anchor", "doc_id", "version", "at")])
+            new = np.ones(len(places), bool)
+            new[1:] = (places[1:] != places[:-1]).any(axis=1)
+            new[0] = before is None or (places[0] != before).any()
+            before = places[-1]
+            yield batch if new.all() else batch.filter(pa.array(new))
+
+
 def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
     """Repeated windows among the pieces, by one suffix array per shard and merging between shards."""
 
@@ -109,11 +124,11 @@ def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
                 seen = shard.merge(anchor, np.empty(0, np.uint64), window)
             piece, first, last = shard.spans()
             at = table.column("at").to_numpy()[piece]
-            ids = table.column("doc_id").to_numpy()[piece]
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at + first, pa.int32()), pa.array(at + last, pa.int32())], ["doc_id", "first", "last"])
+            ids, versions = (pa.array(table.column(c).to_numpy()[piece]) for c in ("doc_id", "version"))
+            return pa.RecordBatch.from_arrays([ids, versions, pa.array(at + first, pa.int32()), pa.array(at + last, pa.int32())], ["doc_id", "version", "first", "last"])
 
         held, size = [], 0
-        for batch in batches:
+        for batch in _once(batches):
             for part in slices(batch, "piece", SHARD_BYTES):
                 held.append(part)
                 size += part.column("piece").nbytes
@@ -123,12 +138,12 @@ def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
         if held:
             yield settle(held)
 
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
-    return dealt.select("anchor", "doc_id", "at", "piece").mapInArrow(find, "doc_id long, first int, last int")
+    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "version", "at")
+    return dealt.select("anchor", "doc_id", "version", "at", "piece").mapInArrow(find, "doc_id long, version long, first int, last int")
 
 
 def _piece_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """(doc_id, at, hash) of every window of the pieces."""
+    """(doc_id, version, at, hash) of every window of the pieces."""
 
     def find(batches):
         for batch in batches:
@@ -140,9 +155,10 @@ def _piece_windows(pieces: DataFrame, window: int) -> DataFrame:
                 start = bounds[piece] + offset
                 hashes = Sequence(tokens).stretch(start, start + window)
                 at = part.column("at").to_numpy()[piece] + offset
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(piece)), pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))], ["doc_id", "at", "hash"])
+                ids, versions = (part.column(c).take(pa.array(piece)) for c in ("doc_id", "version"))
+                yield pa.RecordBatch.from_arrays([ids, versions, pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))], ["doc_id", "version", "at", "hash"])
 
-    return pieces.select("doc_id", "at", "piece").mapInArrow(find, "doc_id long, at int, hash long")
+    return pieces.select("doc_id", "version", "at", "piece").mapInArrow(find, "doc_id long, version long, at int, hash long")
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -152,9 +168,12 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     one. Strings are judged on the texts as given, and never cross documents.
     Returns doc_id, n_bytes, n_removed, n_spans (unbroken cuts) and ``kept``,
     the remaining bytes as binary, since a cut may split a character. NULL and
-    empty texts have no bytes. Rows that repeat an id count as one document;
-    rows with a NULL id are never cut. Other columns are ignored.
+    empty texts have no bytes. Rows that repeat an id are versions of one
+    document: a string that several have stays in one of them, and wholly equal
+    rows are cut alike. Rows with a NULL id are never cut. Other columns are
+    ignored.
     """
+    docs = with_versions(docs)
     settled, open_runs = repeated_runs(docs, byte_tokens, window, group=24, within=True)
     pieces = stored(_pieces(docs, open_runs, window), "open-pieces")
     few, many = F.col("rivals") <= MAX_RIVALS, F.col("rivals") > MAX_RIVALS

@@ -76,6 +76,19 @@ def test_repeated_bytes_are_cut(docs):
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeated_bytes(docs).collect()} == want
 
 
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
+    # Made-up redelivered document: an edited, a missing and an equal text under one id.
+    tail = " ".join(f"tail{i}" for i in range(40))
+    edited = "first part " + PASSAGE + " " + tail
+    other = " ".join(f"clean{i}" for i in range(60))
+    rows = [(1, "start here " + PASSAGE + " and on"), (2, edited), (2, other), (2, None), (2, "short"), (2, edited), (3, other[:300] + " x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = sorted((r.doc_id, r.text) for r in substring_dedup.remove_repeated_passages(docs).collect())
+    assert words == sorted([(1, rows[0][1]), (2, "first part " + tail), (2, other), (2, ""), (2, "short"), (2, "first part " + tail), (3, " ".join((other[:300] + " x").split()[-2:]))])
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in suffix_dedup.remove_repeated_bytes(docs).collect())
+    assert kept == sorted([(1, rows[0][1]), (2, "first part" + tail), (2, other), (2, ""), (2, "short"), (2, "first part" + tail), (3, " x")])
+
+
 def test_suffix_array_and_prefixes():
     data = np.random.default_rng(2).integers(97, 99, 200).astype(np.uint8)
     text, order = data.tobytes(), suffix_array(data)
