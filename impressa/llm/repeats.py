@@ -108,7 +108,10 @@ def with_versions(docs: DataFrame) -> DataFrame:
 
 
 def runs_of(docs: DataFrame, tokens: Callable, window: int, group: int) -> DataFrame:
-    """Runs of all texts: doc_id, version, anchor, content, first, last."""
+    """Runs of all texts: doc_id, version, anchor, content, first, last.
+
+    Rows with a NULL id have no place in the order of documents, so they have no runs.
+    """
 
     def find(batches):
         for batch in batches:
@@ -118,7 +121,7 @@ def runs_of(docs: DataFrame, tokens: Callable, window: int, group: int) -> DataF
                 anchor, content, first, last = columns
                 yield pa.RecordBatch.from_arrays([ids, versions, pa.array(anchor), pa.array(content), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["doc_id", "version", "anchor", "content", "first", "last"])
 
-    return docs.mapInArrow(find, "doc_id long, version long, anchor long, content long, first int, last int")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(find, "doc_id long, version long, anchor long, content long, first int, last int")
 
 
 def repeated_runs(docs: DataFrame, tokens: Callable, window: int, group: int, within: bool) -> tuple[DataFrame, DataFrame]:

@@ -89,6 +89,14 @@ def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
     assert kept == sorted([(1, rows[0][1]), (2, "first part" + tail), (2, other), (2, ""), (2, "short"), (2, "first part" + tail), (3, " x")])
 
 
+def test_a_row_without_id_saves_no_copies(spark):
+    docs = spark.createDataFrame([(None, PASSAGE), (1, PASSAGE), (2, PASSAGE), (3, "other " + PASSAGE + " end")], "doc_id long, text string")
+    words = {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert words == {None: PASSAGE, 1: PASSAGE, 2: "", 3: "other end"}
+    kept = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
+    assert kept == {None: PASSAGE, 1: PASSAGE, 2: "", 3: "other  end"}
+
+
 def test_suffix_array_and_prefixes():
     data = np.random.default_rng(2).integers(97, 99, 200).astype(np.uint8)
     text, order = data.tobytes(), suffix_array(data)
