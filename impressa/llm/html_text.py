@@ -208,8 +208,21 @@ def _list(node: Node) -> str:
     return "\n".join(lines)
 
 
+def _cell(node: Node) -> str:
+    text = _inner(node).strip("\n")
+    return text if "\n" in text else BLANKS.sub(" ", text)
+
+
+def _layout(row: list[tuple[str, int]]) -> bool:
+    return any("\n" in text for text, _ in row)
+
+
 def _table(node: Node) -> str:
-    """Rows as lines, with cells padded to the width of their column."""
+    """Rows as lines, with cells padded to the width of their column.
+
+    A row with a cell of several lines is page layout: its cells follow one
+    another as blocks, with all their paragraphs, lists and tables.
+    """
     rows: list[list[tuple[str, int]]] = []
     around: list[str] = []
 
@@ -221,7 +234,7 @@ def _table(node: Node) -> str:
             elif not child.visible():
                 continue
             elif child.tag == "tr":
-                rows.append([(BLANKS.sub(" ", _inner(c)), max(1, min(c.number("colspan", 1), 100))) for c in child.children if isinstance(c, Node) and c.tag in CELLS and c.visible()])
+                rows.append([(_cell(c), max(1, min(c.number("colspan", 1), 100))) for c in child.children if isinstance(c, Node) and c.tag in CELLS and c.visible()])
                 loose = Node("div")
                 loose.children = [c for c in child.children if isinstance(c, str) or c.tag not in CELLS]
                 if text := _inner(loose):
@@ -236,11 +249,15 @@ def _table(node: Node) -> str:
     for row in rows:
         column = 0
         for text, span in row:
-            if span == 1:
+            if span == 1 and not _layout(row):
                 widths[column] = max(widths.get(column, 0), len(text))
             column += span
-    lines = []
+    lines, open_line = [], False
     for row in rows:
+        if _layout(row):
+            lines += [*[""] * bool(lines and open_line), "\n\n".join(text for text, _ in row if text), ""]
+            open_line = False
+            continue
         column, cells = 0, []
         for text, span in row:
             width = widths.get(column, 0)
@@ -248,7 +265,8 @@ def _table(node: Node) -> str:
             column += span
         if any(text for text, _ in row):
             lines.append(" | ".join(cells).rstrip())
-    return "\n".join([*around, *lines])
+            open_line = True
+    return "\n".join([*around, *lines]).rstrip("\n")
 
 
 def html_text(html: str | None) -> str:

@@ -153,6 +153,12 @@ def test_page_layout(spark):
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, ""), (2, "x")]
 
 
+def test_cells_keep_their_blocks():
+    inner = "<table><tr><td>1<td>2<tr><td>33<td>4</table>"
+    page = f"<table><tr><td>top<td>r<tr><td><h1>T</h1><p>a<p>b<ul><li>x<li>y</ul>{inner}<td>side<tr><td>one<br>two<tr><td>foot<td>r</table>end"
+    assert html_text(page) == "top  | r\n\nT\n\na\n\nb\n\n- x\n- y\n\n1  | 2\n33 | 4\n\nside\n\none\ntwo\n\nfoot | r\n\nend"
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, docs, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
