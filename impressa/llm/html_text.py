@@ -30,7 +30,9 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("script style title head template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+HIDDEN = frozenset("script style title head template noscript iframe noembed noframes datalist object audio video canvas".split()) | frozenset(
+    f"drawn:{tag}" for tag in "annotation annotation-xml mphantom defs desc metadata symbol clippath mask".split()
+)
 #: Blocks with a blank line around them, and blocks on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu table pre blockquote figure hr fieldset article section".split())
 BLOCKS = SPACED | frozenset("address aside body center dd details dialog div dt figcaption footer form header html legend li main nav optgroup option search summary tr caption textarea xmp".split())
@@ -48,6 +50,10 @@ IMPLIED_ENDS = (
     ({"body"}, {"head"}, set()),
 )
 ENDS = {tag: [(closes, stops) for tags, closes, stops in IMPLIED_ENDS if tag in tags] for tag in set().union(*(t for t, _, _ in IMPLIED_ENDS))}
+#: Names with a meaning of their own within drawings and formulas; elsewhere they are unknown elements.
+DRAWN = {tag[6:]: tag for tag in HIDDEN | {"drawn:text"} if tag.startswith("drawn:")}
+#: Parts of drawings and formulas that stand apart without white space between them.
+APART = frozenset(("drawn:text", "mtd"))
 MAX_DEPTH = 150
 #: Columns are padded up to this width; wider ones are running text.
 MAX_PADDING = 40
@@ -86,6 +92,10 @@ def parse(html: str) -> Node:
             if stack[i].tag in stops:
                 return
 
+    def drawn() -> bool:
+        """Does the next element belong to a drawing or formula?"""
+        return next((n.tag for n in reversed(stack) if n.tag in ("svg", "math", "foreignobject")), "") in ("svg", "math")
+
     def open_(node: Node) -> None:
         stack[-1].children.append(node)
         if len(stack) < MAX_DEPTH:  # deeper elements become siblings
@@ -98,12 +108,15 @@ def parse(html: str) -> Node:
             stack[-1].children.append(unescape(text) if "&" in text else text)
         elif tag := match["start"]:
             tag = tag.lower()
+            closed = match["attrs"].endswith("/") and (tag in ("svg", "math") or drawn())
+            if tag in DRAWN and drawn():
+                tag = DRAWN[tag]
             for closes, stops in ENDS.get(tag, ()):
                 close(closes, stops)
             if tag in CELLS and stack[-1].tag in ("table", "tbody", "thead", "tfoot"):
                 open_(Node("tr"))
             node = Node(tag, match["attrs"])
-            if tag in VOID:
+            if tag in VOID or closed:
                 stack[-1].children.append(node)
             elif tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}(?=[\\s/>])[^>]*>", re.I).search(html, at)
@@ -115,6 +128,8 @@ def parse(html: str) -> Node:
                 open_(node)
         elif tag := match["end"]:
             tag = tag.lower()
+            if tag in DRAWN and drawn():
+                tag = DRAWN[tag]
             if tag == "br":
                 stack[-1].children.append(Node("br"))
             else:
@@ -177,11 +192,16 @@ def render(node: Node, page: Page, pre: bool = False) -> None:
             page.block(1 if node.tag == "li" else 2)
         else:
             breaks = 2 if tag in SPACED else 1 if tag in BLOCKS else 0
+            apart = tag in APART or tag == "tspan" and child.attribute("x") is not None
             if breaks:
                 page.block(breaks)
+            elif apart or node.tag == "mfrac" and child is not node.children[0]:
+                page.space = not page.breaks
             render(child, page, pre or tag in ("pre", "textarea", "xmp"))
             if breaks:
                 page.block(breaks)
+            elif apart:
+                page.space = not page.breaks
 
 
 def _inner(node: Node) -> str:

@@ -159,6 +159,12 @@ def test_cells_keep_their_blocks():
     assert html_text(page) == "top  | r\n\nT\n\na\n\nb\n\n- x\n- y\n\n1  | 2\n33 | 4\n\nside\n\none\ntwo\n\nfoot | r\n\nend"
 
 
+def test_formulas_and_labels_of_drawings_are_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math>"
+    drawing = "<svg><title>t</title><defs><text>no</text></defs><desc/><style/><rect/><text>Jan</text><text>Feb</text><metadata>no</metadata></svg>"
+    assert html_text(f"<p>If {formula}, see {drawing}.<p><desc>shown</desc>") == "If x=1 2, see Jan Feb .\n\nshown"
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, docs, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
