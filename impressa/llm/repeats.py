@@ -134,13 +134,13 @@ def repeated_runs(docs: DataFrame, tokens: Callable, window: int, group: int, wi
     windows may be repeats. ``within`` counts earlier runs of the same document,
     and those of its versions with a smaller number.
     """
+    place = F.struct("doc_id", "version", "first") if within else F.col("doc_id")
     runs = runs_of(docs, tokens, window, group)
     # Stored, so that the joins by anchor aren't tied to an aggregate's shuffle and may split a very common anchor.
     again = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     runs = stored(runs.join(again, "anchor", "left_semi"), "repeated-runs")
-    heads = stored(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "version", "first")).alias("head")), "run-heads")
-    place = F.struct("doc_id", "version", "first")
-    later = place > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
+    heads = stored(runs.groupBy("anchor", "content").agg(F.min(place).alias("head")), "run-heads")
+    later = place > F.col("head")
     rivals = stored(heads.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1"), "anchor-rivals")
     judged = runs.join(heads, ["anchor", "content"])
     return judged.where(later).select("doc_id", "version", "first", "last"), judged.where(~later).join(rivals, "anchor").select("doc_id", "version", "anchor", "first", "last", "rivals")
@@ -152,9 +152,9 @@ def repeated_windows(windows: DataFrame, within: bool) -> DataFrame:
     The earliest place of each hash is a minimum that combines before the
     shuffle, so a passage that stands in every document is no hot group.
     """
-    heads = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "version", "at")).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = F.struct("doc_id", "version", "at") > F.col("head") if within else F.col("doc_id") > F.col("head.doc_id")
-    return windows.join(heads, "hash").where(later).select("doc_id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
+    place = F.struct("doc_id", "version", "at") if within else F.col("doc_id")
+    heads = windows.groupBy("hash").agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return windows.join(heads, "hash").where(place > F.col("head")).select("doc_id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
 def covered(spans: DataFrame, *more: str, name: str = "spans") -> DataFrame:
