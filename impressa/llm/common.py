@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def slices(batch, text_col: str, max_chars: int = 1_000_000):
         start = end
 
 
+def task_number(level: int) -> int:
+    """First of the numbers that a task may give out in round ``level`` of a job; no other task has them."""
+    return level << 58 | TaskContext.get().partitionId() << 34
+
+
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the runs ``values[start : start + length]``."""
     ends = lengths.cumsum()
