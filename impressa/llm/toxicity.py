@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import re
 import zlib
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressa.llm.common import read_table, slices, unit_hash
+from impressa.llm.common import read_table, slices, stored, unit_hash
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths are features beside the whole word, for inflected forms.
@@ -54,86 +53,110 @@ def _sigmoid(z):
     return 0.5 * (1 + np.tanh(0.5 * z))
 
 
-@dataclass
-class ToxicityModel:
+class ToxicityModel(NamedTuple):
+    """Weights of the few features that mark toxic texts; ``features`` ascends. Holds nothing but arrays and numbers."""
+
     bits: int
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def score(self, features: np.ndarray) -> float:
-        return float(_sigmoid(self.weights[features].sum(dtype=np.float64) + self.bias))
-
-
-def _sparse(texts: pd.Series, features: Features) -> tuple[np.ndarray, np.ndarray]:
-    rows = [features(t) for t in texts]
-    return np.concatenate([*rows, np.empty(0, np.int32)]), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-
 
-def fit_nnpu(positive: pd.Series, unlabelled: pd.Series, prior: float, bits: int = 20, epochs: int = 150, rate: float = 0.03, decay: float = 2e-4) -> ToxicityModel:
+def fit_nnpu(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.ndarray, np.ndarray, int], features: int, prior: float, epochs: int = 150, rate: float = 0.03, decay: float = 2e-4) -> tuple[np.ndarray, float]:
     """Minimise prior * R+(positive) + max(0, R-(unlabelled) - prior * R-(positive)) with Adam.
 
-    The losses are logistic. If the corrected term is negative, its gradient is
-    reversed for that step.
+    Both samples come as feature places below ``features``, the text of each,
+    and the number of texts. The losses are logistic. If the corrected term is
+    negative, its gradient is reversed for that step. Returns weights and bias.
     """
-    features = Features(bits)
-    (pf, pr), (uf, ur) = _sparse(positive, features), _sparse(unlabelled, features)
-    n_p, n_u = max(len(positive), 1), max(len(unlabelled), 1)
-    # Only features that mark toxic texts get a weight: in several of them, and clearly more often than elsewhere.
-    in_p, in_u = np.bincount(pf, minlength=1 << bits), np.bincount(uf, minlength=1 << bits)
-    used = np.flatnonzero((in_p >= MIN_TEXTS) & ((in_p + 0.5) / n_p > MIN_LIFT * (in_u + 0.5) / n_u))
-    place = np.full(1 << bits, -1)
-    place[used] = np.arange(len(used))
-    keep = place[pf] >= 0
-    pf, pr = place[pf[keep]], pr[keep]
-    keep = place[uf] >= 0
-    uf, ur = place[uf[keep]], ur[keep]
-    w, b = np.zeros(len(used)), -3.0
-    m = v = np.zeros(len(used) + 1)
+    (pf, pr, texts_p), (uf, ur, texts_u) = positive, unlabelled
+    w, b = np.zeros(features), -3.0
+    m = v = np.zeros(features + 1)
     for step in range(1, epochs + 1):
-        zp = np.bincount(pr, w[pf], minlength=len(positive)) + b
-        zu = np.bincount(ur, w[uf], minlength=len(unlabelled)) + b
-        corrected = np.logaddexp(0, zu).sum() / n_u - prior * np.logaddexp(0, zp).sum() / n_p
-        sign = 1.0 if corrected >= 0 else -1.0
-        gp = prior * (_sigmoid(zp) - 1) * (sign > 0) / n_p - sign * prior * _sigmoid(zp) / n_p
-        gu = sign * _sigmoid(zu) / n_u
-        grad = np.bincount(pf, gp[pr], minlength=len(used)) + np.bincount(uf, gu[ur], minlength=len(used)) + decay * w
-        grad = np.append(grad, gp.sum() + gu.sum())
+        zp = np.bincount(pr, w[pf], minlength=texts_p) + b
+        zu = np.bincount(ur, w[uf], minlength=texts_u) + b
+        grad = np.append(decay * w, 0.0) + nnpu_gradient((pf, pr, zp), (uf, ur, zu), features, prior)
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    weights = np.zeros(1 << bits, np.float32)
-    weights[used] = w
-    return ToxicityModel(bits, weights, float(b))
+    return w, float(b)
 
 
-def sample_texts(docs: DataFrame, rows: int, seed: int) -> pd.Series:
-    """Texts of ``rows`` documents at most, the same ones on every run: those with the smallest hashes."""
-    return docs.select("text", unit_hash(F.col("doc_id"), seed=seed).alias("draw")).orderBy("draw").limit(rows).select("text").toPandas()["text"]
+def nnpu_gradient(positive: tuple, unlabelled: tuple, features: int, prior: float) -> np.ndarray:
+    """Gradient of the corrected risk by weights and bias; samples are (feature places, their texts, scores before the sigmoid)."""
+    (pf, pr, zp), (uf, ur, zu) = positive, unlabelled
+    n_p, n_u = max(len(zp), 1), max(len(zu), 1)
+    corrected = np.logaddexp(0, zu).sum() / n_u - prior * np.logaddexp(0, zp).sum() / n_p
+    sign = 1.0 if corrected >= 0 else -1.0
+    gp = prior * (_sigmoid(zp) - 1) * (sign > 0) / n_p - sign * prior * _sigmoid(zp) / n_p
+    gu = sign * _sigmoid(zu) / n_u
+    return np.append(np.bincount(pf, gp[pr], minlength=features) + np.bincount(uf, gu[ur], minlength=features), gp.sum() + gu.sum())
 
 
-def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positive: int = 4000, max_unlabelled: int = 12000, seed: int = 3) -> ToxicityModel:
-    """Fit on ``max_positive`` confirmed texts and ``max_unlabelled`` others at most.
+def text_features(docs: DataFrame, bits: int) -> DataFrame:
+    """``toxic`` and the feature numbers of each text."""
+
+    def run(batches):
+        features = Features(bits)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = pa.array([features(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), found], ["toxic", "features"])
+
+    return docs.select("toxic", "text").mapInArrow(run, "toxic boolean, features array<int>")
+
+
+def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positive: int = 4000, max_unlabelled: int = 12000, bits: int = 20, seed: int = 3) -> ToxicityModel:
+    """Fit on about ``max_positive`` confirmed texts and ``max_unlabelled`` others at most.
 
     ``docs`` has doc_id and text, ``toxic_ids`` the ids confirmed as toxic.
-    ``prior`` is the share of toxic texts among the unlabelled ones. Without
-    any confirmed text, every text gets the same low score.
+    ``prior`` is the share of toxic texts among the unlabelled ones. The samples
+    are drawn by a hash of the id. Tasks turn their texts into features; what
+    reaches the driver is which sampled text has which of the features that get
+    a weight: those in several confirmed texts, and clearly more often there
+    than elsewhere. Without any confirmed text, every text gets the same low score.
     """
-    positive = sample_texts(docs.join(toxic_ids, "doc_id", "left_semi"), max_positive, seed)
-    unlabelled = sample_texts(docs, max_unlabelled, seed + 1)
-    return fit_nnpu(positive, unlabelled, prior)
+    confirmed = docs.join(toxic_ids, "doc_id", "left_semi")
+    samples = []
+    for rows, most, toxic in ((confirmed, max_positive, True), (docs, max_unlabelled, False)):
+        share = most / max(rows.count(), most)
+        samples.append(rows.where(unit_hash(F.col("doc_id"), seed=seed + (not toxic)) < share).select(F.lit(toxic).alias("toxic"), "text"))
+    texts = stored(text_features(samples[0].unionByName(samples[1]), bits).withColumn("number", F.monotonically_increasing_id()), "toxicity-sample")
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    n_p, n_u = (max(sizes.get(toxic, 0), 1) for toxic in (True, False))
+    pairs = texts.select("toxic", "number", F.explode("features").alias("feature"))
+    in_p, in_u = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    used = pairs.groupBy("feature").agg(in_p.alias("p"), in_u.alias("u")).where((F.col("p") >= MIN_TEXTS) & ((F.col("p") + 0.5) / n_p > MIN_LIFT * (F.col("u") + 0.5) / n_u))
+    used = stored(used.select("feature"), "toxicity-features")
+    found = pairs.join(used, "feature").toPandas().sort_values(["number", "feature"])
+    features = np.sort(used.toPandas()["feature"].to_numpy(np.int64))
+    sides = []
+    for toxic in (True, False):
+        own = found[found["toxic"] == toxic]
+        # Texts without any such feature count too; they only have no entry.
+        sides.append((np.searchsorted(features, own["feature"]), np.unique(own["number"], return_inverse=True)[1], sizes.get(toxic, 0)))
+    weights, bias = fit_nnpu(*sides, len(features), prior)
+    return ToxicityModel(bits, features, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Append ``score`` (0 to 1) from the whole text. NULL and empty texts score low; a column called score is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """Append ``score`` (0 to 1) from the whole text.
+
+    NULL and empty texts score low; a column called score is replaced; an empty
+    table gives an empty result.
+    """
+    # Plain values, so that workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     kept = docs.drop("score")
     names = [*kept.columns, "score"]
 
     def run(batches):
-        features = Features(shared.value.bits)
+        bits, used, used_weights, bias = shared.value
+        features, weights = Features(bits), np.zeros(1 << bits, np.float32)
+        weights[used] = used_weights
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = [shared.value.score(features(t)) for t in part.column("text").to_pylist()]
+                scores = [_sigmoid(weights[features(t)].sum(dtype=np.float64) + bias) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))

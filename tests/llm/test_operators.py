@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from impressa.llm import exact_dedup, line_dedup, mixing, quality, sentencepiece_codec, simhash_dedup, substring_dedup, suffix_dedup, toxicity
@@ -124,6 +125,29 @@ def test_near_duplicates_meet_within_the_radius(docs):
     assert groups[1] == groups[2] == groups[3] == 1 and groups[4] == groups[5] == groups[6] == 4 and groups[11] == 11
 
 
+def test_fingerprints_and_their_components(docs):
+    """Made-up texts and near copies of them, against fingerprints built word by word and all pairs."""
+    import xxhash
+
+    near = [(100 + i, LONG.replace("w1 ", f"x{i} ", i)) for i in range(4)]
+    rows = [(r[0], r[1]) for r in ROWS] + near
+    prints = {}
+    for doc_id, text in rows:
+        text = "".join(c.lower() if c.isascii() else c for c in text or "")
+        words = [w.decode() for w in text.encode().split()]
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        prints[doc_id] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    component = {i: i for i in prints}
+    for _ in prints:
+        for a in prints:
+            for b in prints:
+                if (prints[a] ^ prints[b]).bit_count() <= 4:
+                    component[a] = component[b] = min(component[a], component[b])
+    got = simhash_dedup.near_duplicates(docs.sparkSession.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.fp & (1 << 64) - 1, r.component_id) for r in got} == {i: (prints[i], component[i]) for i in prints}
+
+
 def test_boilerplate_goes_but_its_first_copy_stays(spark):
     rows = [(i, f"own line {i}\nAll rights reserved\n\nend {i}", f"s{i % 12}") for i in range(24)] + [(24, None, "s1")]
     got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
@@ -131,6 +155,21 @@ def test_boilerplate_goes_but_its_first_copy_stays(spark):
     assert all(got[i] == f"own line {i}\n\nend {i}" for i in range(1, 24))
 
 
+@pytest.mark.parametrize("sites", [5, 20])
+def test_boilerplate_against_plain_counting(spark, sites):
+    """Made-up pages; lines stand on 1 to all sites, and one id is used twice."""
+    rows = [(i if i != 7 else 6, "\n".join([f"own {i}", *(f"  on {n}\t" for n in range(1, sites + 1) if i % sites < n)]), f"s{i % sites}") for i in range(3 * sites)]
+    spread, first = {}, {}
+    for doc_id, text, site in rows:
+        for line in text.split("\n"):
+            spread.setdefault(line.strip(), set()).add(site)
+            first[line.strip()] = min(doc_id, first.get(line.strip(), doc_id))
+    gone = {line for line, on in spread.items() if 2 * len(on) >= sites and len(on) > 1}
+    want = [(i, "\n".join(x for x in text.split("\n") if x.strip() not in gone or first[x.strip()] == i)) for i, text, _ in rows]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == sorted(want)
+
+
 def test_quality_statistics_and_verdicts(docs):
     got = {r.doc_id: r for r in quality.judge_quality(docs.drop("stats")).collect()}
     assert got[1].stats.n_words == 0 and got[1].base_failed and not got[1].kept
@@ -138,6 +177,40 @@ def test_quality_statistics_and_verdicts(docs):
     assert len(got) == len(ROWS)
 
 
+def test_statistics_against_plain_counting(spark):
+    """Made-up texts with repeated wording, repeated lines and symbols."""
+    draw = np.random.default_rng(4)
+    texts = ["\n".join(" ".join(draw.choice(["a", "bb", "#c", "d&"], draw.integers(0, 12))) for _ in range(6)) for _ in range(40)] + ["same words again " * 30]
+    for r in quality.text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        words, lines = r.text.split(), [x for x in r.text.split("\n") if x.split()]
+        starts = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        again = {i + k for i, w in enumerate(starts) if starts.count(w) > 1 for k in range(8)}
+        want = (len(words), sum(map(len, words)), sum(r.text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(again))
+        assert tuple(r.stats[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
+
+
+@pytest.mark.parametrize("prior", [0.1, 3.0])
+def test_gradient_of_the_corrected_risk(prior):
+    """By finite differences; with the large prior the corrected term is negative, and its gradient reversed."""
+    rng = np.random.default_rng(0)
+    pf, pr, uf, ur = rng.integers(0, 4, 30), rng.integers(0, 10, 30), rng.integers(0, 4, 60), rng.integers(0, 20, 60)
+    w = rng.normal(size=5)
+
+    def scores(w):
+        return np.bincount(pr, w[pf], minlength=10) + w[4], np.bincount(ur, w[uf], minlength=20) + w[4]
+
+    def parts(w):
+        zp, zu = scores(w)
+        return prior * np.logaddexp(0, -zp).mean(), np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
+
+    sign = 1 if parts(w)[1] >= 0 else -1
+    risk = lambda w: sum(parts(w)) if sign > 0 else -parts(w)[1]
+    want = [(risk(w + d) - risk(w - d)) / 2e-6 for d in np.eye(5) * 1e-6]
+    zp, zu = scores(w)
+    assert sign == (1 if prior < 0.5 else -1)
+    assert toxicity.nnpu_gradient((pf, pr, zp), (uf, ur, zu), 4, prior) == pytest.approx(want, abs=1e-6)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out")
     rows = scored.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").collect()
@@ -159,6 +232,22 @@ def test_cells_keep_their_blocks():
     assert html_text(page) == "top  | r\n\nT\n\na\n\nb\n\n- x\n- y\n\n1  | 2\n33 | 4\n\nside\n\none\ntwo\n\nfoot | r\n\nend"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<b><p>one</b> two</p>three", "one two\n\nthree"),
+        ("<span><p>one</span> two</p>", "one two"),
+        ("<ol start=12345><li>a<li>b</ol><ol start=-2><li>x</ol>", "12345. a\n12346. b\n\n-2. x"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td colspan=2>g</table>", "a | b | c\n  | d | e\nf | g"),
+        ("<div style='visibility:hidden'>no <span style='visibility:visible'>yes</span> no</div>", "yes"),
+        (f"<table><tr><td>{'w' * 60}<td>x<tr><td>s<td>y</table>", f"{'w' * 60} | x\n{'s'.ljust(60)} | y"),
+        ("<div>" * 5000 + "<ul><li>deep<li hidden>no</ul>", "- deep"),
+    ],
+)
+def test_made_up_odd_pages(page, text):
+    assert html_text(page) == text
+
+
 def test_formulas_and_labels_of_drawings_are_text():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math>"
     drawing = "<svg><title>t</title><defs><text>no</text></defs><desc/><style/><rect/><text>Jan</text><text>Feb</text><metadata>no</metadata></svg>"
@@ -166,5 +255,20 @@ def test_formulas_and_labels_of_drawings_are_text():
 
 
 def test_pipeline_takes_odd_and_empty_tables(spark, docs, tmp_path):
-    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    docs.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    odd = docs.withColumns({"kept": F.lit("own"), "n_removed": F.lit(5), "n_chars": F.char_length("text").cast("long")})
+    odd.write.parquet(f"{tmp_path}/odd/documents.parquet")
+    given = {r.doc_id: r for r in odd.collect()}
+    rows = corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()
+    # Short and repetitive texts go, as do copies; what stays keeps its columns.
+    assert rows and {r.doc_id for r in rows} <= {4, 7, 8}
+    assert all((r.kept, r.n_removed, r.stats, r.row, r.text) == ("own", 5, *(given[r.doc_id][c] for c in ("stats", "row", "text"))) for r in rows)
+
+
+def test_operators_take_empty_tables(docs):
+    none = docs.limit(0)
+    jobs = (exact_dedup.exact_duplicates, line_dedup.remove_boilerplate, suffix_dedup.remove_repeated_bytes, substring_dedup.remove_repeated_passages, simhash_dedup.near_duplicates, quality.judge_quality)
+    assert [job(none).count() for job in jobs] == [0] * len(jobs)
+    model = toxicity.train_toxicity(none, none.select("doc_id"), 0.1)
+    assert toxicity.score_toxicity(none, model).count() == 0 and toxicity.score_toxicity(docs, model).where("score < 0.3").count() == len(ROWS)
