@@ -112,19 +112,19 @@ def roc_auc(
     group_by: Sequence[str] = ("model_name",),
     label: str = "y_true",
     score: str = "y_proba",
-    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC-AUC per group: pairs ranked correctly count 1, tied pairs 1/2.
 
     Scores are first reduced to (group, score, positives, negatives); each
     distinct score then learns how many negatives rank strictly below it
-    through bucketed running totals. NULL when a group lacks a class.
+    through running totals over ranges. NULL when a group lacks a class.
     """
+    return _auc_from_ranked(_ranked_counts(scores, group_by, label, score), group_by)
+
+
+def _ranked_counts(scores: DataFrame, group_by, label, score) -> DataFrame:
     counts = _score_counts(scores, group_by, label, score)
-    ranked, _ = count_beyond(
-        counts, score, weight="__neg", partition_by=group_by, descending=False, buckets=buckets, out="__neg_below"
-    )
-    return _auc_from_ranked(ranked, group_by)
+    return count_beyond(counts, score, weight="__neg", partition_by=group_by, descending=False, out="__neg_below")
 
 
 def _auc_from_ranked(ranked: DataFrame, group_by, *extra: Column) -> DataFrame:
@@ -179,6 +179,9 @@ def binned_roc_auc(
     return _auc_from_ranked(ranked, group_by, F.count("*").cast("int").alias("bins_used"))
 
 
+METRIC_NAMES = ("accuracy", "precision", "recall", "f1", "roc_auc", "log_loss")
+
+
 def metrics_report(
     scores: DataFrame,
     group_by: Sequence[str] = ("model_name",),
@@ -186,15 +189,23 @@ def metrics_report(
     label: str = "y_true",
     score: str = "y_proba",
 ) -> DataFrame:
-    """accuracy, precision, recall, f1, roc_auc and log_loss per group with a usable row."""
-    base = threshold_and_loss(scores, group_by, threshold, label, score)
-    report = base.withColumns(threshold_metric_columns()).select(
-        *group_by, "accuracy", "precision", "recall", "f1", "log_loss"
-    )
-    auc = roc_auc(scores, group_by, label, score)
-    return report.join(auc, list(group_by), "left").select(
-        *group_by, "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss"
-    )
+    """accuracy, precision, recall, f1, roc_auc and log_loss per group with a usable row.
+
+    The scores are read once: clicks and other rows per group and distinct score give all six.
+    """
+    p, clicks, others = F.col(score), F.col("__pos"), F.col("__neg")
+    clicked = p >= F.lit(threshold)
+    loss = clicks * _log_loss_term(F.lit(1), p) + others * _log_loss_term(F.lit(0), p)
+    none = F.lit(0)
+    totals = [
+        F.sum(F.when(clicked, clicks).otherwise(none)).alias("tp"),
+        F.sum(F.when(clicked, others).otherwise(none)).alias("fp"),
+        F.sum(F.when(clicked, none).otherwise(others)).alias("tn"),
+        F.sum(F.when(clicked, none).otherwise(clicks)).alias("fn"),
+        (F.sum(loss) / F.sum(clicks + others)).alias("log_loss"),
+    ]
+    report = _auc_from_ranked(_ranked_counts(scores, group_by, label, score), group_by, *totals)
+    return report.withColumns(threshold_metric_columns()).select(*group_by, *METRIC_NAMES)
 
 
 def metrics_at_thresholds(

@@ -44,7 +44,7 @@ def build_user_profiles(featured: DataFrame) -> DataFrame:
     return user_measures(featured, *MEASURES)
 
 
-def engagement_percentile(profile: DataFrame, buckets: int | None = None) -> DataFrame:
+def engagement_percentile(profile: DataFrame) -> DataFrame:
     """Append engagement_percentile = (r - 1) / (n - 1) by observed_ctr, descending.
 
     r is 1 plus the number of users with a strictly greater observed_ctr, so
@@ -56,7 +56,7 @@ def engagement_percentile(profile: DataFrame, buckets: int | None = None) -> Dat
     profile = profile.checkpoint(eager=True)
     n = profile.count()
     rates = profile.groupBy("observed_ctr").agg(F.count("*").alias("__users"))
-    ranked, _ = count_beyond(rates, "observed_ctr", weight="__users", descending=True, buckets=buckets, out="__greater")
+    ranked = count_beyond(rates, "observed_ctr", weight="__users", out="__greater")
     percentile = ranked.select("observed_ctr", (F.col("__greater") / F.lit(float(max(n - 1, 1)))).alias("engagement_percentile"))
     return profile.join(percentile, "observed_ctr", "left").select(*profile.columns, "engagement_percentile")
 

@@ -1,12 +1,9 @@
 """Global ranks and running totals without moving a table to one partition.
 
 ``Window.orderBy`` with no partitioning sorts the whole table in one task.
-Instead, rows are cut into at most ``2 * buckets + 3`` ordered buckets at
-approximate quantiles of the ordering value; each bucket is ranked by its own
-window, and the bucket totals (a small table) are joined back as offsets. Values that land exactly on a quantile form a bucket of equal values,
-so a value shared by a large share of the rows (a hot tie) never reaches a
-window at all. The result is exact: approximation only decides where the
-buckets are cut, not what is counted.
+``count_beyond`` deals the rows to tasks by ranges of the ordering value
+instead, ranks each range by its own window, and adds the totals of the ranges
+before it.
 """
 
 from __future__ import annotations
@@ -18,13 +15,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impressa.session import ensure_checkpoint_dir
+from impressa.session import stored
 
 _VALUE = "__rank_value"
 _INDEX = "__rank_index"
 _CODE = "__rank_code"
-_WEIGHT = "__rank_weight"
-_OFFSET = "__rank_offset"
 
 
 def quantile_splits(
@@ -67,122 +62,43 @@ def bucket_code(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
     return with_index.withColumn(_CODE, F.when(F.col(_VALUE).isNotNull(), code)).drop(_INDEX)
 
 
-ROWS_PER_BUCKET = 100_000
-MAX_BUCKETS = 2_000
-
-
-def buckets_for(rows: int) -> int:
-    """Enough buckets that an open bucket holds about ROWS_PER_BUCKET rows, within [16, MAX_BUCKETS]."""
-    return int(min(MAX_BUCKETS, max(16, rows // ROWS_PER_BUCKET)))
-
-
 def count_beyond(
     df: DataFrame,
-    value: str | Column,
+    order: str | Sequence[str],
     *,
-    weight: str | Column | None = None,
+    weight: str | None = None,
     partition_by: Sequence[str] = (),
-    tie_break: Sequence[str] = (),
     descending: bool = True,
-    buckets: int | None = None,
     out: str = "beyond",
-    materialize: bool = True,
-    break_ties: bool = False,
-    rows: int | None = None,
-    bucket: Column | None = None,
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
-    The order is by ``value`` (then ``tie_break`` columns), descending by
-    default: with weight 1, ``beyond`` is the number of rows with a greater
-    value, so ``rank() - 1`` without a global sort. Rows whose value or
-    partition key is NULL get NULL. Returns the DataFrame and the number of
-    rows seen.
-
-    ``buckets`` defaults to ``buckets_for`` the row count (``rows`` when the
-    caller knows it). The distinct ``partition_by`` keys times
-    ``2 * buckets + 3`` bounds the table of bucket totals that is joined
-    back as offsets.
-
-    With ``break_ties``, rows with equal keys (partition, value, tie_break)
-    are put in some fixed order and each also counts the equal rows placed
-    before it: one running-sum window instead of two. Use it when equal rows
-    are interchangeable (then which copy comes first does not matter) or
-    when keys never repeat.
-
-    ``bucket`` replaces quantile buckets with a caller's odd integer code
-    that never decreases with the order (for a uniform hash, arithmetic on
-    the hash); it needs ``tie_break``, since every bucket is then ranked by a
-    window.
-
-    The input is read more than once; with ``materialize`` it is first
-    checkpointed to the shared checkpoint folder, so an expensive input (an
-    aggregate over a large table) is computed once.
+    The order is by the columns ``order``, descending by default: with weight 1,
+    ``beyond`` is the number of rows with a greater value, so ``rank() - 1``
+    without a global sort. Rows whose first order column is NULL get NULL and
+    don't count.
+
+    Rows are dealt to as many ranges as the session has shuffle partitions, so
+    tasks keep their size as the table grows; one small row per range is summed
+    up for the offsets. Equal rows share a range: count them first where one
+    value may be a large share of the table.
     """
-    spark = df.sparkSession
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
-    if buckets is None and bucket is None:
-        n = rows if rows is not None else df.count()
-        buckets = buckets_for(n)
-    value_col = F.col(value) if isinstance(value, str) else value
-    weight_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    parts = list(partition_by)
-    base = df.withColumn(_WEIGHT, weight_col)
-
-    if bucket is not None:
-        if not tie_break:
-            raise ValueError("a caller's bucket code needs tie_break columns")
-        n_rows = rows if rows is not None else -1
-        coded = base.withColumn(_VALUE, value_col.cast("double")).withColumn(
-            _CODE, F.when(F.col(_VALUE).isNotNull(), bucket.cast("int"))
-        )
-    else:
-        splits, (n_rows,) = quantile_splits(base.where(value_col.isNotNull()), value_col, buckets, [F.count(F.lit(1))])
-        coded = bucket_code(base, value_col, splits)
-
-    def directed(c: Column) -> Column:
-        return c.desc() if descending else c.asc()
-
-    totals = (
-        coded.where(F.col(_CODE).isNotNull())
-        .groupBy(*parts, _CODE)
-        .agg(F.sum(_WEIGHT).alias("__bucket_weight"), F.count(F.lit(1)).alias("__bucket_rows"))
-    )
-    before_bucket = Window.partitionBy(*parts).orderBy(directed(F.col(_CODE))).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, _CODE, F.coalesce(F.sum("__bucket_weight").over(before_bucket), F.lit(0)).alias(_OFFSET))
-
-    keys = [F.col(_VALUE), *[F.col(c) for c in tie_break]]
-    in_bucket = Window.partitionBy(*parts, _CODE).orderBy(*[directed(k) for k in keys])
-    peers = Window.partitionBy(*parts, _CODE, _VALUE, *tie_break)
-    if break_ties:
-        ranked_within = F.coalesce(
-            F.sum(_WEIGHT).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        )
-    else:
-        ranked_within = F.sum(_WEIGHT).over(in_bucket) - F.sum(_WEIGHT).over(peers)
-
-    if tie_break:
-        within = coded.withColumn("__within", ranked_within)
-    else:
-        # A split bucket holds one value, so nothing in it is strictly beyond;
-        # those rows (and NULL values) skip the window entirely.
-        no_window = F.coalesce((F.col(_CODE) % 2) == 0, F.lit(True))
-        equal_values = coded.where(no_window).withColumn("__within", F.lit(0).cast("long"))
-        open_ranges = coded.where(~no_window).withColumn("__within", ranked_within)
-        within = equal_values.unionByName(open_ranges)
-
-    # Plain key equality, so the join reuses the (partition, bucket)
-    # partitioning of the ranked rows; a NULL partition key gets NULL.
-    renamed = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in [*parts, _CODE]], _OFFSET)
-    cond = F.col(_CODE) == F.col(f"__o_{_CODE}")
-    for c in parts:
-        cond = cond & (F.col(c) == F.col(f"__o_{c}"))
-    # The ranked rows are already partitioned by (partition, bucket), so a large offset table joins without moving them.
-    result = (
-        within.join(renamed, cond, "left")
-        .withColumn(out, F.when(F.col(_CODE).isNotNull(), F.col(_OFFSET) + F.col("__within")))
-        .drop(_OFFSET, "__within", _CODE, _VALUE, _WEIGHT, *[f"__o_{c}" for c in [*parts, _CODE]])
+    keys, parts = ([order] if isinstance(order, str) else list(order)), list(partition_by)
+    counted = F.lit(1) if weight is None else F.col(weight)
+    directed = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
+    dealt = df.withColumn("__weight", F.when(F.col(keys[0]).isNotNull(), counted).otherwise(0))
+    # Stored, since the number of a range must not change between the two readings.
+    dealt = stored(dealt.repartitionByRange(*parts, *directed).withColumn("__range", F.spark_partition_id()), "ranges")
+
+    earlier = Window.partitionBy(*parts).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy(*parts, "__range").agg(F.sum("__weight").alias("__total"))
+    offsets = totals.select(
+        *[F.col(p).alias(f"__of_{p}") for p in parts], F.col("__range").alias("__of"), F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset")
     )
-    return result, int(n_rows)
+    within = F.sum("__weight").over(Window.partitionBy(*parts, "__range").orderBy(*directed))
+    equal = F.sum("__weight").over(Window.partitionBy(*parts, "__range", *keys))
+    same = F.col("__range") == F.col("__of")
+    for p in parts:
+        same &= F.col(p).eqNullSafe(F.col(f"__of_{p}"))
+    beyond = F.when(F.col(keys[0]).isNotNull(), F.col("__offset") + F.col("__within"))
+    return dealt.withColumn("__within", within - equal).join(offsets, same).select(*df.columns, beyond.alias(out))

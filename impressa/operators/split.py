@@ -2,10 +2,9 @@
 
 The test set has ceil(share * n) rows, divided among the strata (label
 values) in proportion, the remainder going to the largest fractional parts.
-Which rows are test is decided by a seeded hash of each row's values, ranked
-within its stratum with the bucketed running totals of ``count_beyond``, so
-the split does not depend on partitioning or row order, needs no
-single-partition sort, and identical rows are interchangeable.
+Which rows are test is decided by a seeded hash of each row's values, so the
+split does not depend on partitioning or row order, and identical rows are
+interchangeable.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impressa.operators.ranking import ROWS_PER_BUCKET, count_beyond
+from impressa.operators.ranking import count_beyond
+from impressa.session import stored
 
 
 def stratum_quotas(counts: dict, test_share: float) -> dict:
@@ -31,6 +31,36 @@ def stratum_quotas(counts: dict, test_share: float) -> dict:
     return quotas
 
 
+def _cuts(keys: DataFrame, label: str, quotas: dict) -> list[tuple]:
+    """(stratum, bits dropped, last test value, copies): which row hashes of each stratum are test rows.
+
+    Finds the quota-th smallest hash by its leading bits, a few more in each
+    pass, over counts per value of those bits. ``copies`` is not zero where only
+    so many of the rows with that very hash are test rows.
+    """
+    found, searched = [], {k: (None, q) for k, q in quotas.items() if q > 0}  # leading bits so far, rows still wanted
+    before = 64
+    for shift in (52, 40, 28, 16, 4, 0):
+        inside = F.lit(False)
+        for k, (bits, _) in searched.items():
+            inside |= F.col(label).eqNullSafe(F.lit(k)) & (F.lit(True) if bits is None else F.shiftright("hash", before) == bits)
+        counts = keys.where(inside).groupBy(label, F.shiftright("hash", shift).alias("bits")).count().orderBy("bits").collect()
+        for k, (_, wanted) in list(searched.items()):
+            for _, bits, n in (r for r in counts if r[0] == k):
+                if wanted <= n:
+                    if wanted == n or not shift:
+                        found.append((k, shift, bits, wanted if wanted < n else 0))
+                        del searched[k]
+                    else:
+                        searched[k] = (bits, wanted)
+                    break
+                wanted -= n
+        if not searched:
+            break
+        before = shift
+    return found
+
+
 def stratified_split(
     df: DataFrame,
     label: str = "clicked",
@@ -40,37 +70,31 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``out`` = 'train' or 'test' to every row.
 
-    Rows are ordered within their stratum by a seeded hash of all their
-    values, then by the values themselves (identical rows, being
-    interchangeable, in any order); a row is test when fewer rows than the
-    stratum's quota come before it. One pass counts the strata; one plan totals
-    the hash buckets and ranks the rows with a single shuffle of the table.
+    The test rows of a stratum are those with the smallest seeded hashes of all
+    their values, as many as its quota. Only the hashes are stored and counted
+    to find where the quota ends; the rows themselves are neither shuffled nor
+    sorted. Identical rows are interchangeable: if the quota ends among the
+    copies of a row, any of them become test rows.
     """
-    columns = df.columns
-    strata = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
-    n = sum(strata.values())
-    if not n:
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    keys = stored(df.select(label, row_hash.alias("hash")), "split-hashes")
+    strata = {r[0]: int(r[1]) for r in keys.groupBy(label).count().collect()}
+    if not strata:
         return df.withColumn(out, F.lit("train"))
-    quotas = stratum_quotas(strata, test_share)
-    # xxHash64 is uniform over the 64-bit range, so equal-width hash ranges
-    # are buckets of about equal size: about ROWS_PER_BUCKET rows each, with
-    # no quantile pass and no cap as the table grows.
-    buckets = max(16, n // ROWS_PER_BUCKET)
-    keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
-    position = (F.col("__h").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    bucket = F.least(F.floor(position * buckets), F.lit(buckets - 1)) * 2 + 1
-    ranked, _ = count_beyond(
-        keyed,
-        F.col("__h").cast("double"),
-        partition_by=[label],
-        tie_break=["__h", *columns],
-        descending=False,
-        out="__before",
-        materialize=False,
-        break_ties=True,
-        rows=n,
-        bucket=bucket,
-    )
-    quota_map = F.create_map(*[x for k, q in quotas.items() if k is not None for x in (F.lit(k), F.lit(q))])
-    is_test = F.col("__before") < quota_map[F.col(label)]
-    return ranked.withColumn(out, F.when(is_test, "test").otherwise("train")).select(*columns, out)
+    is_test, is_cut = F.lit(False), F.lit(False)
+    cuts = _cuts(keys, label, stratum_quotas(strata, test_share))
+    for k, shift, last, copies in cuts:
+        own = F.col(label).eqNullSafe(F.lit(k))
+        if copies:
+            is_test |= own & (F.col("__hash") < last)
+            is_cut |= own & (F.col("__hash") == last)
+        else:
+            is_test |= own & (F.shiftright("__hash", shift) <= last)
+    hashed = df.withColumn("__hash", row_hash)
+    parts = {True: "test", False: "train"}
+    if not any(copies for *_, copies in cuts):
+        return hashed.select(*df.columns, F.when(is_test, parts[True]).otherwise(parts[False]).alias(out))
+    whole = hashed.where(~is_cut).select(*df.columns, F.when(is_test, parts[True]).otherwise(parts[False]).alias(out))
+    quota = F.coalesce(*[F.when(F.col(label).eqNullSafe(F.lit(k)), copies) for k, _, _, copies in cuts])
+    numbered = count_beyond(hashed.where(is_cut).withColumn("__copy", F.monotonically_increasing_id()), "__copy", partition_by=[label], descending=False, out="__before")
+    return whole.unionByName(numbered.select(*df.columns, F.when(F.col("__before") < quota, parts[True]).otherwise(parts[False]).alias(out)))

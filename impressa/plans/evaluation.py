@@ -215,9 +215,10 @@ def round_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All six metrics per model, also written as JSON records to ``out_dir`` (a fresh folder if not given)."""
+    path = out_dir or scratch_dir(spark, "metrics-report")
     report = _report(spark, data_dir)
-    report.coalesce(1).write.mode("overwrite").json(out_dir or scratch_dir(spark, "metrics-report"))
-    return report
+    report.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

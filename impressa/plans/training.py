@@ -38,8 +38,8 @@ from impressa.operators.trees import (
 )
 from impressa.plans.sql import with_featured
 from impressa.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
-from impressa.session import checkpoint_root, ensure_checkpoint_dir, scratch_dir
-from impressa.sources.tables import candidate_settings, impressions_in, read_impressions
+from impressa.session import checkpoint_root, ensure_checkpoint_dir, file_states, path_exists, scratch_dir, table_path
+from impressa.sources.tables import candidate_settings, impressions_in
 
 
 # Featured training rows and, per categorical column, its sorted labels with NULL last.
@@ -100,6 +100,16 @@ def training_rows(featured: DataFrame) -> DataFrame:
     return featured.where(F.col("session_length_log").isNotNull())
 
 
+def stored_training_rows(spark: SparkSession, features_path: str) -> DataFrame:
+    """Training rows from the row features that the ETL stored; nothing is cleaned or derived again."""
+    return training_rows(spark.read.parquet(features_path))
+
+
+def split_sizes(split: DataFrame) -> dict[str, int]:
+    """Rows per part of a split."""
+    return dict(split.groupBy("split").count().collect())
+
+
 def featured_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(add_row_features(clean(impressions_in(spark, data_dir))))
 
@@ -130,21 +140,13 @@ def _test_scores(model, test: DataFrame, name: str) -> DataFrame:
     )
 
 
-def train_tree_candidates(
-    spark: SparkSession,
-    rows: DataFrame,
-    candidates: list[dict],
-    work_dir: str,
-    seed: int = 42,
-    test_share: float = 0.2,
-) -> tuple[dict, DataFrame, DataFrame]:
-    """Fit every tree candidate on one persisted split.
+def train_tree_candidates(spark: SparkSession, split: DataFrame, candidates: list[dict]) -> tuple[dict, DataFrame]:
+    """Fit every tree candidate on the training rows of a stored ``split``.
 
-    Returns the fitted models by name, the held-out scores of all candidates
-    (model_name, impression_id, y_true, y_proba) and the test rows.
+    Returns the fitted models by name, and the held-out scores of all candidates
+    (model_name, impression_id, y_true, y_proba).
     """
     ensure_checkpoint_dir(spark)
-    split = persisted_split(spark, rows, f"{work_dir}/split", seed, test_share)
     train = click_label(split.where(F.col("split") == "train"))
     test = split.where(F.col("split") == "test")
     encoding = fit_tree_encoding(train)
@@ -164,7 +166,7 @@ def train_tree_candidates(
     all_scores = scores[0]
     for s in scores[1:]:
         all_scores = all_scores.unionByName(s)
-    return fitted, all_scores, test
+    return fitted, all_scores
 
 
 def run_tree_training(
@@ -174,17 +176,20 @@ def run_tree_training(
     candidates: list[dict],
     seed: int = 42,
     test_share: float = 0.2,
+    split: DataFrame | None = None,
 ) -> TreeTrainingResult:
-    """Tree job entry point: impressions Parquet at ``features_path`` to a saved winner under ``model_dir``.
+    """Tree job entry point: the row features that the ETL stored at ``features_path`` to a saved winner under ``model_dir``.
 
+    ``split`` may pass those rows already split, to compare with other models on the same ones.
     Writes ``model_dir/model`` (the winner), ``model_dir/metrics`` (one JSON
     record: best_model and every candidate's metrics) and
     ``model_dir/test_scores`` (held-out predictions of every candidate).
     """
     tree_candidates = [c for c in candidates if c.get("is_tree_candidate")]
     tree_candidates.sort(key=lambda c: c["position"])
-    rows = training_rows(add_row_features(clean(read_impressions(spark, features_path))))
-    fitted, scores, _ = train_tree_candidates(spark, rows, tree_candidates, f"{model_dir}/work", seed, test_share)
+    if split is None:
+        split = persisted_split(spark, stored_training_rows(spark, features_path), f"{model_dir}/work/split", seed, test_share)
+    fitted, scores = train_tree_candidates(spark, split, tree_candidates)
     scores.write.mode("overwrite").parquet(f"{model_dir}/test_scores")
     logged = spark.read.parquet(f"{model_dir}/test_scores")
     positions = spark.createDataFrame(
@@ -228,14 +233,15 @@ def learning_curve(
     rows would help. Returns test_share, model_name, train_rows, test_rows,
     roc_auc and log_loss.
     """
-    rows = training_rows(spark.read.parquet(features_path))
+    rows = stored_training_rows(spark, features_path)
     chosen = [c for c in candidates if c["is_tree_candidate"]]
     points = []
     for share in test_shares:
         work_dir = scratch_dir(spark, "learning-curve")
-        _, scores, _ = train_tree_candidates(spark, rows, chosen, work_dir, seed, share)
+        split = persisted_split(spark, rows, f"{work_dir}/split", seed, share)
+        _, scores = train_tree_candidates(spark, split, chosen)
         scores.write.parquet(f"{work_dir}/test_scores")
-        sizes = dict(spark.read.parquet(f"{work_dir}/split").groupBy("split").count().collect())
+        sizes = split_sizes(split)
         names = spark.createDataFrame(
             [(share, c["model_name"], sizes.get("train", 0), sizes.get("test", 0)) for c in chosen],
             "test_share double, model_name string, train_rows long, test_rows long",
@@ -246,17 +252,14 @@ def learning_curve(
 
 
 # Bumped whenever stored models change shape, so older stores are not reused.
-MODEL_STORE_VERSION = "4"
+MODEL_STORE_VERSION = "5"
 
 
 def _data_key(spark: SparkSession, data_dir: str) -> str:
-    """Names the input files (path, size, time of change) and the candidate settings."""
-    files = impressions_in(spark, data_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
-    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    """Names the input files (path, size, time of change) and the candidate settings. Files are listed, not read."""
     settings = sorted(map(repr, candidate_settings(spark, data_dir)))
-    return hashlib.sha1(repr((MODEL_STORE_VERSION, tuple(state), settings)).encode()).hexdigest()[:16]
+    files = file_states(spark, table_path(data_dir, "impressions"))
+    return hashlib.sha1(repr((MODEL_STORE_VERSION, files, settings)).encode()).hexdigest()[:16]
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
@@ -269,16 +272,19 @@ def tree_model_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{models_root(spark, data_dir)}/trees"
 
 
+def ensure_row_features(spark: SparkSession, data_dir: str) -> str:
+    """Path of the row features of a data folder's impressions, stored first when they aren't."""
+    path = f"{models_root(spark, data_dir)}/row_features"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        add_row_features(clean(impressions_in(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return path
+
+
 def ensure_tree_model(spark: SparkSession, data_dir: str) -> str:
     """Path of the saved best tree model for ``data_dir``, training it first when none is saved."""
     model_dir = tree_model_dir(spark, data_dir)
     if not model_exists(spark, f"{model_dir}/model"):
-        run_tree_training(
-            spark,
-            f"{data_dir.rstrip('/')}/impressions.parquet",
-            model_dir,
-            candidate_settings(spark, data_dir),
-        )
+        run_tree_training(spark, ensure_row_features(spark, data_dir), model_dir, candidate_settings(spark, data_dir))
     return f"{model_dir}/model"
 
 
@@ -289,7 +295,7 @@ def train_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole tree job on the data folder: one metrics row per tree candidate with is_best."""
     result = run_tree_training(
         spark,
-        f"{data_dir.rstrip('/')}/impressions.parquet",
+        ensure_row_features(spark, data_dir),
         tree_model_dir(spark, data_dir),
         candidate_settings(spark, data_dir),
     )
@@ -305,10 +311,9 @@ def candidate(spark: SparkSession, data_dir: str, name: str) -> dict:
 
 
 def _candidate_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = featured_training_rows(spark, data_dir)
-    _, scores, _ = train_tree_candidates(
-        spark, rows, [candidate(spark, data_dir, name)], scratch_dir(spark, f"train-{name}")
-    )
+    rows = stored_training_rows(spark, ensure_row_features(spark, data_dir))
+    split = persisted_split(spark, rows, scratch_dir(spark, f"train-{name}"))
+    _, scores = train_tree_candidates(spark, split, [candidate(spark, data_dir, name)])
     return scores.select("impression_id", F.col("y_true").alias("clicked"), F.col("y_proba").alias("click_probability"))
 
 
@@ -330,19 +335,18 @@ def tree_click_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the best tree model before saving and after reloading it, row by row.
+    """Scores of the decision tree as it was fitted, and after saving and reloading it, row by row.
 
-    The winner of the tree job is saved to a fresh folder (apart from any
-    metrics) and loaded back; the reload must report the same name and
-    column lists, and both models score the same rows in one pass.
+    The reload must report the model's name; both models score the same rows in one pass.
     """
-    model, meta = load_model(spark, ensure_tree_model(spark, data_dir))
-    folder = scratch_dir(spark, "roundtrip")
-    save_model(spark, model, meta["model_name"], folder)
-    reloaded, meta_after = load_model(spark, folder)
-    if meta_after != meta:
-        raise AssertionError(f"reloaded model description differs: {meta_after} != {meta}")
-    rows = featured_training_rows(spark, data_dir)
+    rows = stored_training_rows(spark, ensure_row_features(spark, data_dir))
+    folder, name = scratch_dir(spark, "roundtrip"), "decision_tree"
+    fitted, _ = train_tree_candidates(spark, persisted_split(spark, rows, f"{folder}/split"), [candidate(spark, data_dir, name)])
+    model = fitted[name]
+    save_model(spark, model, name, f"{folder}/model")
+    reloaded, meta = load_model(spark, f"{folder}/model")
+    if meta["model_name"] != name:
+        raise AssertionError(f"the reloaded model is called {meta['model_name']}, not {name}")
     before = model.transform(rows).select(
         "impression_id", F.col("click_probability").alias("score_before"), *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS
     )

@@ -52,10 +52,8 @@ def test_session_cap_fills_missing_and_keeps_negatives(spark):
 
 
 def test_required_fields_and_nan_ctr(spark):
-    nan_ctr = ETL_ROWS[0][:6] + (float("nan"),) + ETL_ROWS[0][7:]
-    missing_session = ETL_ROWS[0][:7] + (None,) + ETL_ROWS[0][8:]
-    df = spark.createDataFrame([nan_ctr, ETL_ROWS[0], missing_session], ETL_SCHEMA)
-    assert drop_incomplete(df).count() == 2
+    rows = _impressions(spark, historical_ctr=[float("nan")], session_length_sec=[None])
+    assert drop_incomplete(rows).count() == 2
 
 
 def test_device_tier_is_exact(spark):

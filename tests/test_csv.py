@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from impressa.functions.parsing import parse_cells, parse_whole
 from impressa.plans.etl import run_etl_on_csv_folder
 from impressa.schema import EXPORT_FIELDS, IMPRESSION_SCHEMA
 from impressa.sources.csv_exports import parse_export_lines
@@ -136,3 +139,15 @@ def test_folder_files_are_read_by_their_own_headers(spark, tmp_path):
     assert sorted(map(tuple, report.collect())) == [("b.csv", 1, 1, 1, 0), ("c.csv", 0, 0, 0, 0), ("day 1/a+b.csv", 4, 3, 2, 2)]
     row = spark.read.parquet(result.row_features_path).where("export_file = 'b.csv'").first()
     assert (row.user_id, row.device_type, row.historical_ctr) == (7, "web", 0.25) and result.profile_count == 2
+
+
+def test_whole_numbers_are_read_exactly(spark):
+    cells = {
+        "1e-30": None, "9.0000000000000000001": None, "1.5e8": 150000000, "9.0": 9, "-0.0": 0, "0e999999999999": 0, "1e99": None, "120e-1": 12, "125e-1": None,
+        ".50e1": 5, "+7.": 7, "00012e2": 1200, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-9.223372036854775808E18": -(2**63),
+        " 8 ": 8, "": None, ".": None, "1e": None, "0x1": None, "1_0": None, "inf": None, "1e99999999999": None,
+    }
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "at int, __cell_n string")
+    typed = {r.at: r.n for r in parse_cells(df, {"n": T.LongType()}).collect()}
+    assert typed == dict(enumerate(cells.values()))
+    assert [r[0] for r in df.orderBy("at").select(parse_whole(F.col("__cell_n"), T.IntegerType())).collect()][:4] == [None, None, 150000000, 9]

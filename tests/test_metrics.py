@@ -49,7 +49,7 @@ def test_exact_auc_matches_pairwise_count(spark):
     pos = [p for y, p in zip(labels, probs) if y == 1]
     neg = [p for y, p in zip(labels, probs) if y != 1]
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
-    got = m.roc_auc(_scores(spark, labels, probs), buckets=7).first().roc_auc
+    got = m.roc_auc(_scores(spark, labels, probs)).first().roc_auc
     assert got == pytest.approx(want, abs=1e-12)
 
 

@@ -7,6 +7,8 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from impressa.operators import segments as seg
+from impressa.operators.cleaning import clean
+from impressa.operators.features import add_row_features
 from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
 from impressa.operators.trees import load_model
 from impressa.plans import network, segmentation, training
@@ -79,7 +81,7 @@ def test_segments_are_nearest_centres(spark, data_root):
 def test_network_does_not_depend_on_input_files(spark, data_root, tmp_path):
     impressions, weights = spark.read.parquet(f"{data_root}/sf0.01/impressions.parquet"), []
     for files in (1, 5):
-        impressions.repartition(files).write.parquet(f"{tmp_path}/in{files}")
+        add_row_features(clean(impressions)).repartition(files).write.parquet(f"{tmp_path}/in{files}")
         result = network.run_network_training(spark, f"{tmp_path}/in{files}", f"{tmp_path}/net{files}", rows_per_replica=3000)
         losses = [r.loss for r in result.losses.orderBy("epoch").collect()]
         assert len(losses) == 8 and losses[-1] < losses[0]

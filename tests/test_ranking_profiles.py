@@ -28,15 +28,14 @@ def test_percentile_of_tied_rates(spark):
     assert lone[0].engagement_percentile == 0.0
 
 
-@pytest.mark.parametrize("buckets", [3, 50])
-def test_count_beyond_matches_brute_force_with_hot_ties(spark, buckets):
+def test_count_beyond_matches_brute_force_with_hot_ties(spark):
     rng = random.Random(7)
     # A third of the rows share one value; the rest spread over few values.
     values = [0.0] * 300 + [rng.choice([0.1, 0.2, 0.25, 1 / 3, 2 / 6, 0.5, 1.0, 2.0, -1.0]) for _ in range(600)]
     df = _rates(spark, values)
-    ranked, n = count_beyond(df, "observed_ctr", buckets=buckets)
+    ranked = count_beyond(df, "observed_ctr")
     got = {r.user_id: r.beyond for r in ranked.collect()}
-    assert n == len(values)
+    assert len(got) == len(values)
     for i, v in enumerate(values):
         assert got[i + 1] == sum(1 for w in values if w > v)
 
@@ -44,7 +43,7 @@ def test_count_beyond_matches_brute_force_with_hot_ties(spark, buckets):
 def test_count_beyond_weighted_partitioned_ascending(spark):
     rows = [("m1", 0.1, 2), ("m1", 0.3, 5), ("m1", 0.2, 1), ("m2", 0.9, 4), ("m2", 0.1, 3), ("m2", None, 9)]
     df = spark.createDataFrame(rows, "model string, score double, w long")
-    ranked, _ = count_beyond(df, "score", weight="w", partition_by=["model"], descending=False, buckets=2)
+    ranked = count_beyond(df, "score", weight="w", partition_by=["model"], descending=False)
     got = {(r.model, r.score): r.beyond for r in ranked.collect()}
     assert got == {("m1", 0.1): 0, ("m1", 0.2): 2, ("m1", 0.3): 3, ("m2", 0.1): 0, ("m2", 0.9): 3, ("m2", None): None}
 
@@ -53,7 +52,7 @@ def test_percentile_equals_percent_rank(spark, data_root):
     from impressa.plans.profiles import profiles_of
 
     profile = profiles_of(spark, f"{data_root}/odd")
-    ours = engagement_percentile(profile, buckets=17).select("user_id", "engagement_percentile")
+    ours = engagement_percentile(profile).select("user_id", "engagement_percentile")
     ref = profile.select("user_id", F.percent_rank().over(Window.orderBy(F.desc("observed_ctr"))).alias("p"))
     diff = ours.join(ref, "user_id").where(F.abs(F.col("engagement_percentile") - F.col("p")) > 1e-12)
     assert diff.count() == 0

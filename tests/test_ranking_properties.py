@@ -1,4 +1,4 @@
-"""Property test: bucketed running totals equal a brute-force count for any data and bucket count."""
+"""Property test: running totals equal a brute-force count for any data."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,14 +10,12 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), values, st.integers(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, buckets=st.integers(1, 9), descending=st.booleans())
-def test_count_beyond_is_exact(spark, data, buckets, descending):
+@given(data=rows, descending=st.booleans())
+def test_count_beyond_is_exact(spark, data, descending):
     df = spark.createDataFrame([(i, p, v, w) for i, (p, v, w) in enumerate(data)], "id int, part string, v double, w long")
-    ranked, n = count_beyond(
-        df, "v", weight="w", partition_by=["part"], descending=descending, buckets=buckets, materialize=False
-    )
+    ranked = count_beyond(df, "v", weight="w", partition_by=["part"], descending=descending)
     got = {r.id: r.beyond for r in ranked.collect()}
-    assert n == len(data)
+    assert len(got) == len(data)
     for i, (p, v, _) in enumerate(data):
         want = sum(w for q, u, w in data if q == p and ((u > v) if descending else (u < v)))
         assert got[i] == want
