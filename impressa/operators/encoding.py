@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impressa.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from impressa.session import stored
 
 # Stands for NULL among category labels; U+10FFFF sorts after every real label.
 NULL_LABEL = "\U0010ffff\U0010ffff"
@@ -24,29 +25,31 @@ NULL_LABEL = "\U0010ffff\U0010ffff"
 # sorts where the empty string does, before every other real label.
 EMPTY_LABEL = "\u0001"
 
+#: Longest vocabulary, in characters over all columns, that is brought to the driver.
+MAX_LABEL_CHARS = 50_000_000
+
 
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def fit_category_labels(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> dict[str, list[str]]:
-    """Sorted distinct labels of each column in one aggregation; NULL_LABEL last when NULLs occur.
+    """Sorted distinct labels of each column; NULL_LABEL last when NULLs occur.
 
-    The label lists are the encoder's vocabulary and reach the driver, as
-    any one-hot encoder's vocabulary must; their size is the number of
-    distinct values, not the number of rows.
+    The labels are collected by a shuffle into a stored table. The encoder needs
+    them on the driver, which takes them only if they have at most
+    ``MAX_LABEL_CHARS`` characters in all.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(F.collect_set(c).alias(f"{c}__labels"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"{c}__has_null"))
-    row = df.agg(*aggs).first()
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in columns]))
+    found = stored(df.select(pairs).distinct(), "category-labels")
+    size = found.agg(F.sum(F.length("label"))).first()[0] or 0
+    if size > MAX_LABEL_CHARS:
+        raise ValueError(f"the categories have {size} characters, more than the {MAX_LABEL_CHARS} that a one-hot encoder may hold")
+    rows = found.collect()
     labels = {}
     for c in columns:
-        values = sorted(row[f"{c}__labels"] or [])
-        if row[f"{c}__has_null"]:
-            values.append(NULL_LABEL)
-        labels[c] = values
+        values = [r["label"] for r in rows if r["column"] == c]
+        labels[c] = sorted(v for v in values if v is not None) + [NULL_LABEL] * (None in values)
     return labels
 
 

@@ -208,6 +208,28 @@ def metrics_report(
     return report.withColumns(threshold_metric_columns()).select(*group_by, *METRIC_NAMES)
 
 
+def metrics_by_slice(scores: DataFrame, attributes: DataFrame, key: str, dimensions: Sequence[str], group_by: Sequence[str] = ("model_name",)) -> DataFrame:
+    """How well each group's scores fit within every value of every dimension.
+
+    ``attributes`` has one row per ``key`` with the ``dimensions`` as columns;
+    scores without one count under NULL. Returns the group, dimension, value,
+    scored, mean_predicted, observed_ctr, roc_auc and log_loss.
+    """
+    slices = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]))
+    rows = usable(scores).join(attributes, key, "left").select(*group_by, "y_true", "y_proba", slices)
+    groups = [*group_by, "dimension", "value"]
+    p, clicks, others = F.col("y_proba"), F.col("__pos"), F.col("__neg")
+    n = F.sum(clicks + others)
+    totals = [
+        n.alias("scored"),
+        (F.sum(p * (clicks + others)) / n).alias("mean_predicted"),
+        (F.sum(clicks) / n).alias("observed_ctr"),
+        (F.sum(clicks * _log_loss_term(F.lit(1), p) + others * _log_loss_term(F.lit(0), p)) / n).alias("log_loss"),
+    ]
+    report = _auc_from_ranked(_ranked_counts(rows, groups, "y_true", "y_proba"), groups, *totals)
+    return report.select(*groups, "scored", "mean_predicted", "observed_ctr", "roc_auc", "log_loss")
+
+
 def metrics_at_thresholds(
     scores: DataFrame,
     thresholds: Sequence[float] = (0.1, 0.2, 0.3, 0.4, 0.5),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from impressa.functions.numeric import round_half_even
 from impressa.operators import metrics as m
 from impressa.session import scratch_dir
-from impressa.sources.tables import candidates_in, model_scores_in
+from impressa.sources.tables import candidates_in, impressions_in, model_scores_in
 
 # Usable rows and confusion counts per model at threshold 0.5.
 _COUNTS_SQL = """
@@ -198,6 +198,45 @@ def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.calibration(model_scores_in(spark, data_dir), bands=20)
 
 
+SLICE_DIMENSIONS = ("device_type", "os_version", "region", "ad_category", "content_type")
+
+MODEL_METRICS_BY_SLICE_SQL = f"""
+WITH latest AS (SELECT impression_id, max(logged_at) AS logged_at FROM impressions GROUP BY impression_id),
+attributes AS (
+  SELECT impression_id, {", ".join(f"min({d}) AS {d}" for d in SLICE_DIMENSIONS)}
+  FROM impressions JOIN latest USING (impression_id, logged_at) GROUP BY impression_id),
+joined AS (
+  SELECT model_name, y_true = 1 AS clicked, y_proba, a.*
+  FROM model_scores s LEFT JOIN attributes a ON s.impression_id = a.impression_id
+  WHERE y_true IS NOT NULL AND y_proba IS NOT NULL),
+sliced AS (
+  {" UNION ALL ".join(f"SELECT model_name, '{d}' AS dimension, {d} AS value, clicked, y_proba FROM joined" for d in SLICE_DIMENSIONS)}),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY model_name, dimension, value ORDER BY y_proba)
+            + (count(*) OVER (PARTITION BY model_name, dimension, value, y_proba) - 1) / 2e0 AS middle_rank,
+         least(greatest(y_proba, 2.220446049250313e-16), 1 - 2.220446049250313e-16) AS p
+  FROM sliced)
+SELECT model_name, dimension, value, count(*) AS scored, avg(y_proba) AS mean_predicted, avg(clicked::INT) AS observed_ctr,
+       CASE WHEN bool_or(clicked) AND NOT bool_and(clicked)
+            THEN (sum(middle_rank) FILTER (WHERE clicked) - count(*) FILTER (WHERE clicked) * (count(*) FILTER (WHERE clicked) + 1) / 2e0)
+                 / (count(*) FILTER (WHERE clicked)::DOUBLE * count(*) FILTER (WHERE NOT clicked)) END AS roc_auc,
+       avg(CASE WHEN clicked THEN -ln(p) ELSE -ln(1 - p) END) AS log_loss
+FROM ranked GROUP BY model_name, dimension, value
+"""
+
+
+def shown_to(log: DataFrame, dimensions: tuple[str, ...] = SLICE_DIMENSIONS) -> DataFrame:
+    """What the log says last about each impression: per dimension, the smallest string logged at its latest time."""
+    smallest = F.struct(*[F.min(d).alias(d) for d in dimensions]).alias("row")
+    versions = log.groupBy("impression_id", "logged_at").agg(smallest)
+    return versions.groupBy("impression_id").agg(F.max_by("row", "logged_at").alias("row")).select("impression_id", "row.*")
+
+
+def model_metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which audiences and ads does each model fail?"""
+    return m.metrics_by_slice(model_scores_in(spark, data_dir), shown_to(impressions_in(spark, data_dir)), "impression_id", SLICE_DIMENSIONS)
+
+
 def threshold_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Logged probabilities turned into 0/1 click predictions."""
     df = model_scores_in(spark, data_dir)

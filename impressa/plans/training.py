@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +129,7 @@ class TreeTrainingResult:
     best_model: str
     model_path: str
     metrics_path: str
+    model: PipelineModel
 
 
 def _test_scores(model, test: DataFrame, name: str) -> DataFrame:
@@ -216,7 +218,7 @@ def run_tree_training(
         F.collect_list(F.struct(*[c for c in metrics.columns if c != "is_best"])).alias("results"),
     )
     record.coalesce(1).write.mode("overwrite").json(f"{model_dir}/metrics")
-    return TreeTrainingResult(metrics, winner, f"{model_dir}/model", f"{model_dir}/metrics")
+    return TreeTrainingResult(metrics, winner, f"{model_dir}/model", f"{model_dir}/metrics", fitted[winner])
 
 
 def learning_curve(
@@ -335,18 +337,18 @@ def tree_click_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the decision tree as it was fitted, and after saving and reloading it, row by row.
+    """Scores of the best tree model as the tree job fitted it, and as it is loaded from where the job saved it.
 
-    The reload must report the model's name; both models score the same rows in one pass.
+    The loaded model must report the same name and column lists; both models score the same rows in one pass.
     """
-    rows = stored_training_rows(spark, ensure_row_features(spark, data_dir))
-    folder, name = scratch_dir(spark, "roundtrip"), "decision_tree"
-    fitted, _ = train_tree_candidates(spark, persisted_split(spark, rows, f"{folder}/split"), [candidate(spark, data_dir, name)])
-    model = fitted[name]
-    save_model(spark, model, name, f"{folder}/model")
-    reloaded, meta = load_model(spark, f"{folder}/model")
-    if meta["model_name"] != name:
-        raise AssertionError(f"the reloaded model is called {meta['model_name']}, not {name}")
+    features = ensure_row_features(spark, data_dir)
+    fitted = run_tree_training(spark, features, scratch_dir(spark, "roundtrip"), candidate_settings(spark, data_dir))
+    model = fitted.model
+    reloaded, meta = load_model(spark, fitted.model_path)
+    expected = {"model_name": fitted.best_model, "categorical_cols": list(CATEGORICAL_COLUMNS), "numeric_cols": list(NUMERIC_COLUMNS)}
+    if meta != expected:
+        raise AssertionError(f"the loaded model's description differs: {meta} instead of {expected}")
+    rows = stored_training_rows(spark, features)
     before = model.transform(rows).select(
         "impression_id", F.col("click_probability").alias("score_before"), *CATEGORICAL_COLUMNS, *NUMERIC_COLUMNS
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def new_version(path: str) -> str:
+    """A fresh folder below ``path`` for a new version of what is stored there."""
+    return f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a wholly written version the one that readers take from now on.
+
+    Creating an empty file is a single step, so readers meet the old version or
+    the new one, whole. Old versions stay, for those who still read them.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_PUBLISHED")
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest published version below ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_PUBLISHED")
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, size and time of change of every file at or below ``path``, in order of their names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.operators.profiles import PROFILE_COLUMNS
-from impressa.session import scratch_dir
+from impressa.session import path_exists, scratch_dir
 from impressa.streaming.sources import impression_stream, stream_location
 
 
@@ -133,7 +133,7 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         file_glob=file_glob,
     )
     query.awaitTermination()
-    if query.lastProgress is None or not _has_batches(spark, f"{folder}/updates"):
+    if not path_exists(spark, f"{folder}/updates"):  # no micro-batch ran
         return spark.createDataFrame([], PROFILE_SCHEMA)
     return current_profiles(spark, f"{folder}/updates")
 
@@ -142,11 +142,3 @@ PROFILE_SCHEMA = (
     "user_id bigint, avg_historical_ctr double, observed_ctr double, avg_session_length double, "
     "impression_count bigint, distinct_categories_seen bigint, peak_hour_ratio double"
 )
-
-
-def _has_batches(spark: SparkSession, updates_path: str) -> bool:
-    try:
-        spark.read.parquet(updates_path).schema
-        return True
-    except Exception:  # no batch has produced output yet
-        return False

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
-from impressa.session import scratch_dir
+from impressa.session import path_exists, scratch_dir
 from impressa.schema import IMPRESSION_SCHEMA
 from impressa.streaming.sources import impression_stream, stream_location
 
@@ -50,7 +50,6 @@ def stream_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
         file_glob=file_glob,
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{folder}/table")
-    except Exception:  # no micro-batch ran: the table is empty
+    if not path_exists(spark, f"{folder}/table"):  # no micro-batch ran: the table is empty
         return add_row_features(clean(spark.createDataFrame([], IMPRESSION_SCHEMA)))
+    return spark.read.parquet(f"{folder}/table")

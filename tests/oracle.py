@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("impressions", "impression_exports", "score_requests", "model_scores", "candidates", "stored_segments", "stored_profiles", "category_views")
+TABLES = ("impressions", "impression_exports", "score_requests", "request_outcomes", "model_scores", "candidates", "stored_segments", "stored_profiles", "category_views")
 
 
 def data_root() -> str:

@@ -90,6 +90,13 @@ def test_network_does_not_depend_on_input_files(spark, data_root, tmp_path):
     assert np.abs(weights[0] - weights[1]).max() < 1e-9
 
 
+def test_replicas_are_averaged_several_times_when_they_are_few(spark, data_root, tmp_path):
+    features = training.ensure_row_features(spark, f"{data_root}/sf0.01")
+    result = network.run_network_training(spark, features, str(tmp_path), rows_per_replica=2000, max_replicas=2, epochs=4)
+    assert spark.read.parquet(f"{tmp_path}/work/train_encoded").select("part", "replica").distinct().count() == 2 * 4
+    assert result.losses.count() == 4 and result.metrics.first().roc_auc > 0.5
+
+
 def test_network_gradient_matches_finite_differences():
     shape = NetworkShape(5, (4, 3), dropout=0.0)
     params = init_params(shape, 3)

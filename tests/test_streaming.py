@@ -100,3 +100,20 @@ def test_scoring_stream_needs_a_model(spark, data_root, tmp_path):
             spark, f"{data_root}/sf0.001", str(tmp_path / "none"), str(tmp_path / "o"), str(tmp_path / "q"),
             str(tmp_path / "c"), available_now=True, file_glob="score_requests.parquet",
         )
+
+
+def test_labels_survive_restart_and_late_clicks(spark, tmp_path):
+    """Made-up requests and outcomes: one outcome comes before its request, one click long after a 0."""
+    from impressa.streaming.labels import current_labels, start_label_streams
+
+    def arrive(part, requests, outcomes):
+        rows = spark.createDataFrame([(i, None, at, "{}") for i, at in requests], "request_id long, sent_at string, received_at string, body string")
+        rows.selectExpr("request_id", "cast(sent_at as timestamp_ntz) sent_at", "cast(received_at as timestamp_ntz) received_at", "body").coalesce(1).write.mode("append").parquet(f"{tmp_path}/requests")
+        spark.createDataFrame(outcomes, "request_id long, clicked int").coalesce(1).write.mode("append").parquet(f"{tmp_path}/outcomes")
+        for query in start_label_streams(spark, f"{tmp_path}/requests", f"{tmp_path}/outcomes", f"{tmp_path}/labels", available_now=True):
+            query.awaitTermination()
+        return {r.request_id: (r.received_at.day, r.clicked) for r in current_labels(spark, f"{tmp_path}/labels").collect()}
+
+    first = arrive(1, [(1, "2026-03-05"), (2, "2026-03-05"), (1, "2026-03-06")], [(1, 0), (3, 1), (9, 1), (2, None)])
+    assert first == {1: (5, 0), 2: (5, None)}
+    assert arrive(2, [(3, "2026-03-07"), (2, "2026-03-04")], [(1, 1), (3, 0), (1, 0)]) == {1: (5, 1), 2: (4, None), 3: (7, 1)}
