@@ -116,11 +116,12 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_posi
     a weight: those in several confirmed texts, and clearly more often there
     than elsewhere. Without any confirmed text, every text gets the same low score.
     """
-    confirmed = docs.join(toxic_ids, "doc_id", "left_semi")
-    samples = []
-    for rows, most, toxic in ((confirmed, max_positive, True), (docs, max_unlabelled, False)):
-        share = most / max(rows.count(), most)
-        samples.append(rows.where(unit_hash(F.col("doc_id"), seed=seed + (not toxic)) < share).select(F.lit(toxic).alias("toxic"), "text"))
+    def drawn(rows: DataFrame, most: int, seed: int) -> DataFrame:
+        return rows.where(unit_hash(F.col("doc_id"), seed=seed) < most / max(rows.count(), most))
+
+    # The ids are drawn before their texts are sought, so no text is shuffled and the broadcast is bounded.
+    confirmed = docs.join(F.broadcast(drawn(toxic_ids.select("doc_id"), max_positive, seed)), "doc_id", "left_semi")
+    samples = [rows.select(F.lit(toxic).alias("toxic"), "text") for rows, toxic in ((confirmed, True), (drawn(docs, max_unlabelled, seed + 1), False))]
     texts = stored(text_features(samples[0].unionByName(samples[1]), bits).withColumn("number", F.monotonically_increasing_id()), "toxicity-sample")
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_p, n_u = (max(sizes.get(toxic, 0), 1) for toxic in (True, False))
