@@ -53,7 +53,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     # Longest original first, then the smallest id; a struct minimum combines before the shuffle.
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("no_id"), F.col("doc_id")))
-    groups = hashed.groupBy("digest").agg(best.doc_id.alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join isn't tied to the aggregate's shuffle and may split a very large group.
+    groups = stored(hashed.groupBy("digest").agg(best.doc_id.alias("keep_id"), F.count("*").alias("group_size")), "dedup-groups")
     repeated = hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size", *carried)
     single = keys.join(prefixes, ["length", "prefix"], "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *carried)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
