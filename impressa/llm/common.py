@@ -30,6 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast a stored table of narrow rows in joins, if it has ``max_rows`` at most.
+
+    Without the hint, the other side may be shuffled by the join's key before
+    Spark notices how small this one is; a hot key then fills one task.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def words(text: Column) -> Column:
     """Words of a text in order; NULL counts as empty."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))

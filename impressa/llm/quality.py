@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.llm.common import read_table, stored, words
+from impressa.llm.common import broadcast_if_small, read_table, stored, words
 
 #: Words per window when looking for repeated wording within a text.
 WINDOW = 8
@@ -124,12 +124,13 @@ def robust_estimates(points: DataFrame) -> DataFrame:
     d = len(LEAST_SPREAD)
     medians = points.groupBy("group").agg(*[F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"c_{i}") for i in range(d)])
     start = sum(((F.col("x")[i] - F.col(f"c_{i}")) / LEAST_SPREAD[i]) ** 2 for i in range(d))
-    near = points.join(stored(medians, "quality-medians"), "group").select("group", "x", start.alias("distance"))
+    near = points.join(broadcast_if_small(stored(medians, "quality-medians")), "group").select("group", "x", start.alias("distance"))
     moments = [F.avg(F.col("x")[i]).alias(f"m_{i}") for i in range(d)] + [F.avg(F.col("x")[i] * F.col("x")[j]).alias(f"s_{i}_{j}") for i in range(d) for j in range(i + 1)]
     for _ in range(STEPS):
         cuts = stored(near.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"), F.count("*").alias("n")), "quality-cuts")
+        cuts = broadcast_if_small(cuts)
         core = near.join(cuts, "group").where("distance <= cut").groupBy("group").agg(F.max("n").alias("n"), *moments)
-        estimates = stored(_whitening(core, d), "quality-estimates")
+        estimates = broadcast_if_small(stored(_whitening(core, d), "quality-estimates"))
         near = points.join(estimates, "group").select("group", "x", _distance(d).alias("distance"))
     return estimates
 
