@@ -17,9 +17,9 @@ BAND = 5 * 1.04 / 2 ** (LG_K / 2)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word: row, position, line hash, site, document."""
-    return docs.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("position", "line")).select(
-        "doc_id", "site", "position", F.xxhash64(F.regexp_replace("line", f"^{SPACE}+|{SPACE}+$", "")).alias("line"), F.col("line").rlike(r"[^\x20\x09-\x0D]").alias("has_word")
+    """One row per line that has a word: document, version, site, position, line hash."""
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "site", F.posexplode(F.split("text", "\n")).alias("position", "line")).select(
+        "doc_id", "version", "site", "position", F.xxhash64(F.regexp_replace("line", f"^{SPACE}+|{SPACE}+$", "")).alias("line"), F.col("line").rlike(r"[^\x20\x09-\x0D]").alias("has_word")
     ).where("has_word").drop("has_word")
 
 
@@ -46,24 +46,30 @@ def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(~near).select("line", "first_id").unionByName(counted.select("line", "first_id"))
 
 
-def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int | None = None) -> DataFrame:
     """Cut boilerplate lines from ``text``; the document with the smallest id keeps its copy.
 
+    Boilerplate stands on ``min_sites`` sites or more; by default on half of all
+    sites, and on two at least.
+
     Returns the rows and columns given, plus ``n_removed`` unless that name is
     taken. Lines are compared without white space at their ends; lines without
     a word always stay. Documents that lose every line stay with an empty text.
-    NULL texts stay NULL, a NULL site counts as one more site, and rows that
-    repeat an id are cut alike.
+    NULL texts stay NULL, a NULL site counts as one more site, and of rows that
+    repeat an id each is cut by its own text. An empty table stays empty.
     """
-    slim = docs.select("doc_id", F.col(site_col).alias("site"), "text")
-    boilerplate = stored(boilerplate_lines(slim.withColumn("site", F.coalesce(F.col("site").cast("string"), F.lit("\u0000"))), min_sites), "boilerplate-lines")
+    slim = docs.select("doc_id", F.coalesce(F.col(site_col).cast("string"), F.lit("\u0000")).alias("site"), "text")
+    if min_sites is None:
+        min_sites = max(2, -(-slim.select("site").distinct().count() // 2))
+    boilerplate = stored(boilerplate_lines(slim, min_sites), "boilerplate-lines")
     cuts = (
         _lines(slim).join(boilerplate, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("position")).alias("cuts"))
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("position")).alias("cuts"))
     )
-    cuts = stored(cuts, "line-cuts").withColumnRenamed("doc_id", "cut_id")
+    cuts = stored(cuts, "line-cuts").withColumnsRenamed({"doc_id": "cut_id", "version": "cut_version"})
     # The cuts grow with the documents, so they are merged, not broadcast, at every size.
-    rows = docs.select(F.struct("*").alias("row")).join(cuts.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left")
+    same = F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("row.text") == F.col("cut_version"))
+    rows = docs.select(F.struct("*").alias("row")).join(cuts.hint("merge"), same, "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     # What stays are the runs between neighbouring cuts: linear in the number of lines.
     bounds = F.concat(F.array(F.lit(-1)), F.col("cuts"), F.array(F.size("lines")))
