@@ -8,6 +8,7 @@ table columns apart.
 from __future__ import annotations
 
 import re
+import sys
 from html import unescape
 
 import pyarrow as pa
@@ -25,7 +26,9 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,18})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
@@ -54,16 +57,19 @@ ENDS = {tag: [(closes, stops) for tags, closes, stops in IMPLIED_ENDS if tag in
 DRAWN = {tag[6:]: tag for tag in HIDDEN | {"drawn:text"} if tag.startswith("drawn:")}
 #: Parts of drawings and formulas that stand apart without white space between them.
 APART = frozenset(("drawn:text", "mtd"))
-MAX_DEPTH = 150
-#: Columns are padded up to this width; wider ones are running text.
-MAX_PADDING = 40
+#: Elements that may end while blocks that began within them go on.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children")
+    """An element; ``seen`` is whether its own text is visible, which its children inherit unless they say otherwise."""
 
-    def __init__(self, tag: str, attrs: str = ""):
-        self.tag, self.attrs, self.children = tag, attrs, []
+    __slots__ = ("tag", "attrs", "children", "seen")
+
+    def __init__(self, tag: str, attrs: str = "", seen: bool = True):
+        self.tag, self.attrs, self.children, self.seen = tag, attrs, [], seen
+        if "visibility" in attrs.lower() and (found := VISIBILITY.search(self.attribute("style") or "")):
+            self.seen = found[1].lower() == "visible"
 
     def attribute(self, name: str) -> str | None:
         if name not in self.attrs.lower():
@@ -72,17 +78,17 @@ class Node:
         return unescape(found[name]) if name in found else None
 
     def number(self, name: str, default: int) -> int:
-        value = self.attribute(name) or ""
-        return int(value[:4]) if value.isascii() and value.isdigit() else default
+        found = INTEGER.match(self.attribute(name) or "")
+        return int(found[1]) if found else default
 
-    def visible(self) -> bool:
-        return self.tag not in HIDDEN and self.attribute("hidden") is None and not (self.attrs and INVISIBLE.search(self.attribute("style") or ""))
+    def displayed(self) -> bool:
+        return self.tag not in HIDDEN and self.attribute("hidden") is None and not (self.attrs and NOT_DISPLAYED.search(self.attribute("style") or ""))
 
 
-def parse(html: str) -> Node:
-    """Element tree with the omitted start and end tags supplied."""
+def parse(html: str) -> tuple[Node, int]:
+    """Element tree with the omitted start and end tags supplied, and how deep it is."""
     root = Node("html")
-    stack = [root]
+    stack, deepest = [root], 1
 
     def close(tags, stops) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -97,9 +103,22 @@ def parse(html: str) -> Node:
         return next((n.tag for n in reversed(stack) if n.tag in ("svg", "math", "foreignobject")), "") in ("svg", "math")
 
     def open_(node: Node) -> None:
+        nonlocal deepest
         stack[-1].children.append(node)
-        if len(stack) < MAX_DEPTH:  # deeper elements become siblings
-            stack.append(node)
+        stack.append(node)
+        deepest = max(deepest, len(stack))
+
+    def end_formatting(tag: str) -> None:
+        """End the element alone if a block began within it: that block and its text go on."""
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == tag:
+                if any(n.tag in BLOCKS for n in stack[i + 1 :]):
+                    del stack[i]
+                else:
+                    del stack[i:]
+                return
+            if stack[i].tag in ("table", "td", "th", "caption"):
+                return
 
     at = 0
     while match := TOKEN.match(html, at):
@@ -114,8 +133,8 @@ def parse(html: str) -> Node:
             for closes, stops in ENDS.get(tag, ()):
                 close(closes, stops)
             if tag in CELLS and stack[-1].tag in ("table", "tbody", "thead", "tfoot"):
-                open_(Node("tr"))
-            node = Node(tag, match["attrs"])
+                open_(Node("tr", seen=stack[-1].seen))
+            node = Node(tag, match["attrs"], stack[-1].seen)
             if tag in VOID or closed:
                 stack[-1].children.append(node)
             elif tag in RAW:
@@ -132,9 +151,13 @@ def parse(html: str) -> Node:
                 tag = DRAWN[tag]
             if tag == "br":
                 stack[-1].children.append(Node("br"))
-            else:
+            elif tag in FORMATTING:
+                end_formatting(tag)
+            elif tag in BLOCKS or tag in TABLE_PARTS:
                 close({tag}, set() if tag in ("table", "body") else {"table"} if tag in TABLE_PARTS else {"table", "td", "th", "caption"})
-    return root
+            else:  # other elements can't end while a block within them is open
+                close({tag}, BLOCKS | TABLE_PARTS)
+    return root, deepest
 
 
 class Page:
@@ -167,41 +190,45 @@ class Page:
         return "".join(self.parts)
 
 
-def render(node: Node, page: Page, pre: bool = False) -> None:
-    for child in node.children:
-        if isinstance(child, str):
-            if not pre:
+def render(node: Node, page: Page) -> None:
+    """Write what ``node`` holds; lists and tables are laid out apart and written whole."""
+    # Open elements: what is left of them, the element, whether white space counts, and what is due at their end.
+    stack = [(iter(node.children), node, False, 0, False)]
+    while stack:
+        children, parent, pre, breaks, apart = stack[-1]
+        child = next(children, None)
+        if child is None:
+            stack.pop()
+            if breaks:
+                page.block(breaks)
+            elif apart:
+                page.space = not page.breaks
+        elif isinstance(child, str):
+            if not parent.seen:
+                page.space = page.space or not page.breaks
+            elif not pre:
                 page.flow(child)
             elif child:
                 page.write(child)
-            continue
-        tag = child.tag
-        if tag == "br":
+        elif child.tag == "br":
             page.breaks, page.space = page.breaks + 1, False
-        elif not child.visible():
+        elif not child.displayed():
             continue
-        elif tag == "table":
-            page.block(2)
-            if table := _table(child):
-                page.write(table)
-            page.block(2)
-        elif tag in ("ul", "ol", "menu"):
-            page.block(1 if node.tag == "li" else 2)
-            if items := _list(child):
-                page.write(items)
-            page.block(1 if node.tag == "li" else 2)
+        elif child.tag in ("table", "ul", "ol", "menu"):
+            breaks = 1 if parent.tag == "li" and child.tag != "table" else 2
+            page.block(breaks)
+            if text := _table(child) if child.tag == "table" else _list(child):
+                page.write(text)
+            page.block(breaks)
         else:
+            tag = child.tag
             breaks = 2 if tag in SPACED else 1 if tag in BLOCKS else 0
             apart = tag in APART or tag == "tspan" and child.attribute("x") is not None
             if breaks:
                 page.block(breaks)
-            elif apart or node.tag == "mfrac" and child is not node.children[0]:
-                page.space = not page.breaks
-            render(child, page, pre or tag in ("pre", "textarea", "xmp"))
-            if breaks:
-                page.block(breaks)
-            elif apart:
+            elif apart or parent.tag == "mfrac" and child is not parent.children[0]:
                 page.space = not page.breaks
+            stack.append((iter(child.children), child, pre or tag in ("pre", "textarea", "xmp"), breaks, apart))
 
 
 def _inner(node: Node) -> str:
@@ -210,18 +237,23 @@ def _inner(node: Node) -> str:
     return page.text()
 
 
+def _loose(children: list, around: Node) -> str:
+    """Text of children that stand outside the items, rows or cells of ``around``."""
+    wrapper = Node("div", seen=around.seen)
+    wrapper.children = children
+    return _inner(wrapper)
+
+
 def _list(node: Node) -> str:
     """Items with a dash or number; their further lines are indented."""
     lines, number = [], node.number("start", 1)
     for child in node.children:
         if isinstance(child, str) or child.tag != "li":
-            wrapper = Node("div")
-            wrapper.children.append(child)
-            if text := _inner(wrapper):
+            if text := _loose([child], node):
                 lines.append(text)
-        elif child.visible():
+        elif child.displayed():
             number = child.number("value", number)
-            mark = f"{number}. " if node.tag == "ol" else "- "
+            mark = "" if not child.seen else f"{number}. " if node.tag == "ol" else "- "
             number += 1
             if text := _inner(child):
                 lines.append(mark + text.replace("\n", "\n" + " " * len(mark)))
@@ -233,8 +265,33 @@ def _cell(node: Node) -> str:
     return text if "\n" in text else BLANKS.sub(" ", text)
 
 
-def _layout(row: list[tuple[str, int]]) -> bool:
-    return any("\n" in text for text, _ in row)
+def _layout(row: list[tuple[str, int, int]]) -> bool:
+    return any("\n" in text for text, *_ in row)
+
+
+def _columns(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
+    """Each row's (text, column, columns covered); cells that reach down from earlier rows leave their columns empty."""
+    placed, taken = [], {}  # rows that each column is still covered for
+    for row in rows:
+        column, cells = 0, []
+        below = {c: n - 1 for c, n in taken.items() if n > 1}
+
+        def skip() -> None:
+            nonlocal column
+            while taken.get(column):
+                cells.append(("", column, 1))
+                column += 1
+
+        for text, span, height in row:
+            skip()
+            cells.append((text, column, span))
+            if height > 1:
+                below |= {c: height - 1 for c in range(column, column + span)}
+            column += span
+        skip()
+        taken = below
+        placed.append(cells)
+    return placed
 
 
 def _table(node: Node) -> str:
@@ -243,21 +300,21 @@ def _table(node: Node) -> str:
     A row with a cell of several lines is page layout: its cells follow one
     another as blocks, with all their paragraphs, lists and tables.
     """
-    rows: list[list[tuple[str, int]]] = []
+    rows: list[list[tuple[str, int, int]]] = []
     around: list[str] = []
 
     def collect(part: Node) -> None:
         for child in part.children:
             if isinstance(child, str):
-                if text := BLANKS.sub(" ", child).strip():
+                if part.seen and (text := BLANKS.sub(" ", child).strip()):
                     around.append(text)
-            elif not child.visible():
+            elif not child.displayed():
                 continue
             elif child.tag == "tr":
-                rows.append([(_cell(c), max(1, min(c.number("colspan", 1), 100))) for c in child.children if isinstance(c, Node) and c.tag in CELLS and c.visible()])
-                loose = Node("div")
-                loose.children = [c for c in child.children if isinstance(c, str) or c.tag not in CELLS]
-                if text := _inner(loose):
+                cells = [c for c in child.children if isinstance(c, Node) and c.tag in CELLS and c.displayed()]
+                # The limits are those of HTML itself.
+                rows.append([(_cell(c), max(1, min(c.number("colspan", 1), 1000)), max(1, min(c.number("rowspan", 1), 65534))) for c in cells])
+                if text := _loose([c for c in child.children if isinstance(c, str) or c.tag not in CELLS], child):
                     around.append(text)
             elif child.tag in ("tbody", "thead", "tfoot"):
                 collect(child)
@@ -265,33 +322,31 @@ def _table(node: Node) -> str:
                 around.append(text)
 
     collect(node)
+    rows = _columns(rows)
     widths: dict[int, int] = {}
     for row in rows:
-        column = 0
-        for text, span in row:
+        for text, column, span in row:
             if span == 1 and not _layout(row):
                 widths[column] = max(widths.get(column, 0), len(text))
-            column += span
     lines, open_line = [], False
     for row in rows:
         if _layout(row):
-            lines += [*[""] * bool(lines and open_line), "\n\n".join(text for text, _ in row if text), ""]
+            lines += [*[""] * bool(lines and open_line), "\n\n".join(text for text, *_ in row if text), ""]
             open_line = False
-            continue
-        column, cells = 0, []
-        for text, span in row:
-            width = widths.get(column, 0)
-            cells.append(text.ljust(width) if span == 1 and width <= MAX_PADDING else text)
-            column += span
-        if any(text for text, _ in row):
-            lines.append(" | ".join(cells).rstrip())
+        elif any(text for text, *_ in row):
+            # A cell over several columns is as wide as they and the marks between them.
+            wide = (sum(widths.get(c, 0) for c in range(column, column + span)) + 3 * (span - 1) for _, column, span in row)
+            lines.append(" | ".join(text.ljust(width) for (text, *_), width in zip(row, wide)).rstrip())
             open_line = True
     return "\n".join([*around, *lines]).rstrip("\n")
 
 
 def html_text(html: str | None) -> str:
     """Visible text of a page; an empty text for NULL."""
-    return _inner(parse(html or "")).strip()
+    root, depth = parse(html or "")
+    # Lists and tables within one another call each other; all other nesting doesn't.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * depth + 1000))
+    return _inner(root).strip()
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
