@@ -16,7 +16,10 @@ from impressa.llm.common import read_table, stored
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return quality.judge_quality(docs).where("kept").select(*docs.columns)
+    # Columns named as those that the verdict adds are put aside meanwhile.
+    aside = {c: f"document {c}" for c in docs.columns if c in ("stats", "base_failed", "kept")}
+    judged = quality.judge_quality(docs.withColumnsRenamed(aside)).where("kept").drop("stats", "base_failed", "kept")
+    return judged.withColumnsRenamed({new: old for old, new in aside.items()}).select(*docs.columns)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
