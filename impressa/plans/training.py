@@ -119,7 +119,12 @@ def persisted_split(
     spark: SparkSession, rows: DataFrame, folder: str, seed: int = 42, test_share: float = 0.2
 ) -> DataFrame:
     """Split once and store it, so every candidate trains and tests on the same rows."""
-    stratified_split(rows, seed=seed, test_share=test_share).write.mode("overwrite").parquet(folder)
+    split = stratified_split(rows, seed=seed, test_share=test_share)
+    # The split moves no rows, so a table of few large files would leave most cores idle in every fit.
+    cores = spark.sparkContext.defaultParallelism
+    if split.rdd.getNumPartitions() < cores:
+        split = split.repartition(cores)
+    split.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
