@@ -124,6 +124,29 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert back.where(F.col("device_type") == "").count() == 1
 
 
+def test_blocks_of_one_file_are_read_apart(spark, tmp_path):
+    # Made-up files: line breaks, quotes and commas in cells, another column order, a byte order mark,
+    # carriage returns, and a quote that never closes.
+    texts = ["plain", "", None, 'a "b"\nc,\n\n"', "\n" * 9, "x\r\ny", '"', "line\n" * 40, "ü,"]
+    cell = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    rows = [(i, texts[i * i % 9]) for i in range(400)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("id,text\n" + "".join(f"{i},{cell(t)}\n" for i, t in rows[:300]), newline="")
+    (tmp_path / "in/b.csv").write_text("\ufeffmore,text,id\r\n" + "".join(f"id,{cell(t)},{i}\r\n" for i, t in rows[300:]), newline="")
+    (tmp_path / "in/c.csv").write_text('text,id\nlast,400\n\none cell\n"open,401\nnot a row,402\n', newline="")
+    schema = T.StructType().add("id", T.IntegerType()).add("text", T.StringType()).add("absent", T.DoubleType())
+    want = sorted([(i, t, None) for i, t in rows + [(400, "last")]], key=repr)
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/in", schema).collect()), key=repr) == want
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        blocks = spark.read.text(f"{tmp_path}/in/a.csv").select("_metadata.file_block_start").distinct().count()
+        assert blocks > 10
+        assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/in", schema).collect()), key=repr) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_folder_files_are_read_by_their_own_headers(spark, tmp_path):
     # Made-up files: another column order, a blank and a broken line, carriage returns, and a header alone.
     head = "user_id,device_type,hour_of_day,day_of_week,ad_category,historical_ctr,clicked"
