@@ -189,6 +189,38 @@ def test_statistics_against_plain_counting(spark):
         assert tuple(r.stats[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
 
 
+def test_fit_has_the_least_determinant_and_ignores_outliers(spark):
+    """Made-up points of two groups: one has a dense cloud of outliers, the other is small."""
+    draw = np.random.default_rng(5)
+    shape = np.array([[1, 0, 0, 0], [0.6, 2, 0, 0], [0, 0.5, 1.5, 0], [0.2, 0, 0, 0.7]])
+    normal = draw.normal(size=(1600, 4)) @ shape.T
+    cloud = draw.normal(size=(400, 4)) * 0.1 + 15
+    rows = [(1, x.tolist()) for x in np.vstack([normal, cloud])] + [(2, x.tolist()) for x in normal[:10]]
+    fits = {r.group: r for r in quality.robust_estimates(spark.createDataFrame(rows, "group long, x array<double>")).collect()}
+    assert len(fits) == 2 and (fits[1].n, fits[2].n) == (2000, 10)
+    assert np.abs([fits[1][f"m_{i}"] for i in range(4)]).max() < 0.3
+    white = np.array([[fits[1][f"w_{i}_{j}"] if j <= i else 0 for j in range(4)] for i in range(4)])
+    assert (((normal @ white.T) ** 2).sum(1) < 25).mean() > 0.99 and (((cloud @ white.T) ** 2).sum(1) > 25).all()
+    # No set of 1,500 points drawn at random, and refitted in numpy, has a smaller determinant.
+    points = np.vstack([normal, cloud])
+    core = points[draw.choice(2000, 1500, replace=False)]
+    for _ in range(30):
+        off = points - core.mean(0)
+        core = points[np.argsort((off @ np.linalg.inv(np.cov(core.T)) * off).sum(1))[:1500]]
+    other = np.cov(core.T, bias=True) * quality.CONSISTENCY + np.diag(quality.LEAST_SPREAD) ** 2
+    assert fits[1].log_det < np.linalg.slogdet(other)[1] + 0.05
+
+
+def test_small_groups_are_drawn_to_their_language(spark):
+    """Made-up moments: a language far from all texts, with a large and a small source."""
+    names = [f"m_{i}" for i in range(4)] + [f"s_{i}_{j}" for i in range(4) for j in range(i + 1)]
+    fit = lambda group, n, mean: (group, n, *[mean] * 4, *[mean * mean + (i == j) for i in range(4) for j in range(i + 1)])
+    fits = spark.createDataFrame([fit(0, 10**6, 0.0), fit(1, 10**6, 1.0), fit(2, 10**6, 2.0), fit(3, 1, 2.0)], f"group long, n long, {', '.join(f'{c} double' for c in names)}")
+    parents = spark.createDataFrame([(0, None), (1, 0), (2, 1), (3, 1)], "group long, parent long")
+    drawn = {r.group: r.m_0 for r in quality.drawn_to_parents(fits, parents, 200).collect()}
+    assert set(drawn) == {2, 3} and drawn[2] == pytest.approx(2, abs=0.01) and drawn[3] == pytest.approx(1, abs=0.01)
+
+
 @pytest.mark.parametrize("prior", [0.1, 3.0])
 def test_gradient_of_the_corrected_risk(prior):
     """By finite differences; with the large prior the corrected term is negative, and its gradient reversed."""
