@@ -10,7 +10,7 @@ from impressa.operators import segments as seg
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
-from impressa.operators.trees import load_model
+from impressa.operators.trees import load_model, rows_per_input, splittable_inputs
 from impressa.plans import network, segmentation, training
 from impressa.plans.profiles import user_profiles
 
@@ -29,6 +29,15 @@ def test_tree_and_forest_rank_held_out_clicks(spark, data_root):
     assert tree > 0.5 and forest > 0.5 and forest >= tree - 0.02
 
 
+def test_trees_take_only_inputs_that_can_split(spark):
+    # Made-up rows: each has a category of its own, besides one of two common ones and a number.
+    rows = [(Vectors.sparse(43, {i: 1.0, 40 + i % 2: 1.0, 42: float(i + 1)}),) for i in range(40)]
+    encoded = spark.createDataFrame(rows, StructType([StructField("features", VectorUDT())]))
+    counts = rows_per_input(encoded)
+    assert counts == [1] * 40 + [20, 20, 40]
+    assert splittable_inputs({"min_rows_per_leaf": 20}, counts).getIndices() == [40, 41, 42]
+
+
 def test_saved_model_scores_like_the_original(spark, data_root, tmp_path):
     rows = training.model_save_load_roundtrip(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(r.score_before == r.score_after for r in rows)
