@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from impressa.operators import segments as seg
@@ -13,6 +14,7 @@ from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
 from impressa.operators.trees import load_model, rows_per_input, splittable_inputs
 from impressa.plans import network, segmentation, training
 from impressa.plans.profiles import user_profiles
+from impressa.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
 
 def _auc(rows):
@@ -119,3 +121,13 @@ def test_network_gradient_matches_finite_differences():
         down[i] -= eps
         num = (loss_and_grad(up, shape, x, y, rng)[0] - loss_and_grad(down, shape, x, y, rng)[0]) / (2 * eps)
         assert grad[i] == pytest.approx(num, rel=1e-4, abs=1e-8)
+
+
+def test_network_keeps_rows_short_when_categories_are_many(spark, data_root, tmp_path):
+    rows = spark.read.parquet(training.ensure_row_features(spark, f"{data_root}/sf0.001"))
+    # Made-up versions, one per row.
+    rows.withColumn("os_version", F.concat(F.lit("v"), F.monotonically_increasing_id())).write.parquet(f"{tmp_path}/rows")
+    network.run_network_training(spark, f"{tmp_path}/rows", f"{tmp_path}/net", epochs=1)
+    inputs = F.unwrap_udt(F.col("features"))["values"]
+    widest = spark.read.parquet(f"{tmp_path}/net/work/train_encoded").agg(F.max(F.size(inputs))).first()[0]
+    assert widest <= len(CATEGORICAL_COLUMNS) + len(NUMERIC_COLUMNS)
