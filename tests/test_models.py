@@ -1,6 +1,7 @@
 """Model invariants: trees, save/load, segmentation, silhouette and network gradients."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -10,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from impressa.operators import segments as seg
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
+from impressa.operators.forest import Codes, Tree, best_splits
 from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
 from impressa.operators.trees import load_model, rows_per_input, splittable_inputs
 from impressa.plans import network, segmentation, training
@@ -40,6 +42,36 @@ def test_trees_take_only_inputs_that_can_split(spark):
     assert splittable_inputs({"min_rows_per_leaf": 20}, counts).getIndices() == [40, 41, 42]
 
 
+def test_counts_per_column_give_the_best_split_of_each_input():
+    codes = Codes()
+    codes.add_categories("category", [0, 1, -1])  # the third category and unseen ones mark no input
+    codes.add_number("number", 2, np.array([1.5, 3.5]))
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"category": rng.integers(0, 4, 300), "number": rng.integers(0, 6, 300)})
+    clicked = (rng.random(300) < 0.2 + 0.5 * (rows["number"] > 1.5)).to_numpy(float)
+    cells = codes.encode(rows)
+    counts = np.stack([np.bincount(cells.ravel(), np.repeat(w, 2), len(codes.feature)) for w in (np.ones(300), clicked)])[:, None]
+    sides = {0: [rows["category"] == 0], 1: [rows["category"] == 1], 2: [rows["number"] > 1.5, rows["number"] > 3.5]}
+    for feature, rights in sides.items():
+        _, gain, n, clicks, left_rows, left_clicks = best_splits(counts, np.array([[300.0], [clicked.sum()]]), (codes.feature == feature)[None], codes, 20)[0]
+        gains = [clicked.var() - sum(clicked[side].var() * side.mean() for side in (right, ~right)) for right in rights]
+        left = ~rights[int(np.argmax(gains))]
+        assert (n, clicks, left_rows, left_clicks) == (300, clicked.sum(), left.sum(), clicked[left].sum())
+        assert gain == pytest.approx(max(gains))
+
+
+def test_trees_find_rows_of_both_kinds_of_split():
+    codes, tree = Codes(), Tree()
+    codes.add_categories("category", [0, 1])
+    codes.add_number("number", 2, np.array([1.5]))
+    rows = codes.encode(pd.DataFrame({"category": [0, 1, 0, 1], "number": [1, 1, 2, 2]}))
+    column_of = np.array([0, 0, 0, 1, 1])
+    tree.grow(np.array([[2.0, 0.1, 100, 40, 50, 30]]), codes, column_of)  # by the second category
+    tree.grow(np.array([[3.0, 0.1, 50, 30, 25, 5], [-1.0, -1, 50, 10, 0, 0]]), codes, column_of)  # the left node by the number
+    assert tree.find(rows, 2).tolist() == [3, 2, 4, 2]
+    assert tree.stats.tolist() == [[100, 40], [50, 30], [50, 10], [25, 5], [25, 25]]
+
+
 def test_saved_model_scores_like_the_original(spark, data_root, tmp_path):
     rows = training.model_save_load_roundtrip(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(r.score_before == r.score_after for r in rows)
