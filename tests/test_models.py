@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -12,7 +13,7 @@ from impressa.operators import segments as seg
 from impressa.operators.cleaning import clean
 from impressa.operators.features import add_row_features
 from impressa.operators.forest import Codes, Tree, best_splits
-from impressa.operators.neural import NetworkShape, init_params, loss_and_grad
+from impressa.operators.neural import NetworkShape, _epoch_task, adam_step, averaged_state, init_params, loss_and_grad
 from impressa.operators.trees import load_model, rows_per_input, splittable_inputs
 from impressa.plans import network, segmentation, training
 from impressa.plans.profiles import user_profiles
@@ -163,3 +164,29 @@ def test_network_keeps_rows_short_when_categories_are_many(spark, data_root, tmp
     inputs = F.unwrap_udt(F.col("features"))["values"]
     widest = spark.read.parquet(f"{tmp_path}/net/work/train_encoded").agg(F.max(F.size(inputs))).first()[0]
     assert widest <= len(CATEGORICAL_COLUMNS) + len(NUMERIC_COLUMNS)
+
+
+def test_replicas_return_only_the_weights_they_use():
+    # Made-up rows: one common input, and one of 1,000 rare ones.
+    shape, lr, step0, rng = NetworkShape(1001, (4, 3), dropout=0.0), 0.01, 3, np.random.default_rng(1)
+    state = np.stack([init_params(shape, 3), rng.normal(size=shape.n_params()), rng.random(shape.n_params())])
+    plain, found = np.zeros_like(state), []
+    for replica, n in enumerate((50, 30)):
+        rare, y = rng.integers(1, 1001, n), rng.integers(0, 2, n).astype(float)
+        x = np.column_stack([np.zeros(n), rare, np.full(n, 0.5), np.ones(n)])
+        batch = pa.RecordBatch.from_pydict({"replica": [replica] * n, "x": x.tolist(), "y": y})
+        (out,) = _epoch_task(shape, state, 0, 7, 10, lr, step0, 2, chunk_rows=20)(iter([batch]))
+        rows = out.to_pylist()
+        assert {r["input"] for r in rows} == {-1, 0, *rare}
+        found += [r | {"mean_state": Vectors.dense(r["state"])} for r in rows]
+
+        dense, own, draws, step = np.zeros((n, 1001)), state.copy(), np.random.default_rng([7, 0, replica]), step0
+        dense[:, 0], dense[np.arange(n), rare] = 0.5, 1.0
+        for start in range(0, n, 20):
+            order = start + draws.permutation(min(20, n - start))
+            for at in np.split(order, range(10, len(order), 10)):
+                step += 1
+                adam_step(own, step, lr, slice(None), loss_and_grad(own[0], shape, dense[at], y[at], draws)[1])
+        plain += own * n / 80
+    # Inputs that both replicas used come once for each number of steps, as here.
+    assert np.abs(averaged_state(shape, state, found, step0, lr) - plain).max() < 1e-12
