@@ -73,6 +73,17 @@ def test_trees_find_rows_of_both_kinds_of_split():
     assert tree.stats.tolist() == [[100, 40], [50, 30], [50, 10], [25, 5], [25, 25]]
 
 
+def test_codes_are_as_short_as_their_number_allows():
+    for categories, size in ((3, 1), (300, 2)):
+        codes, tree = Codes(), Tree()
+        codes.add_categories("category", list(range(categories)))
+        rows = codes.encode(pd.DataFrame({"category": [0, 1, categories - 1, categories]}))
+        assert rows.dtype.itemsize == size
+        assert tree.find(rows, 1).tolist() == [0, 0, 0, 0]  # not split yet
+        tree.grow(np.array([[2.0, 0.1, 4, 2, 3, 1]]), codes, np.zeros(categories + 1, np.int64))  # by the second category
+        assert tree.find(rows, 1).tolist() == tree.find(rows, 3).tolist() == [1, 2, 1, 1]
+
+
 def test_saved_model_scores_like_the_original(spark, data_root, tmp_path):
     rows = training.model_save_load_roundtrip(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(r.score_before == r.score_after for r in rows)
