@@ -21,6 +21,9 @@ _VALUE = "__rank_value"
 _INDEX = "__rank_index"
 _CODE = "__rank_code"
 
+#: Rows that one task ranks, where the caller says how many there are.
+ROWS_PER_RANGE = 500_000
+
 
 def quantile_splits(
     df: DataFrame, value: Column, buckets: int, extra: Sequence[Column] = ()
@@ -70,6 +73,7 @@ def count_beyond(
     partition_by: Sequence[str] = (),
     descending: bool = True,
     out: str = "beyond",
+    rows: int = 0,
 ) -> DataFrame:
     """For each row, the total weight of rows in its partition that come strictly before it.
 
@@ -78,9 +82,10 @@ def count_beyond(
     without a global sort. Rows whose first order column is NULL get NULL and
     don't count.
 
-    Rows are dealt to as many ranges as the session has shuffle partitions, so
-    tasks keep their size as the table grows; one small row per range is summed
-    up for the offsets. Equal rows share a range: count them first where one
+    Rows are dealt to as many ranges as the session has shuffle partitions, or
+    fewer. With the number of ``rows`` given, a large table gets more ranges
+    instead, each a task of its own, so a task's memory doesn't grow with the
+    table. One small row per range is summed up for the offsets. Equal rows share a range: count them first where one
     value may be a large share of the table.
     """
     keys, parts = ([order] if isinstance(order, str) else list(order)), list(partition_by)
@@ -88,7 +93,9 @@ def count_beyond(
     directed = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
     dealt = df.withColumn("__weight", F.when(F.col(keys[0]).isNotNull(), counted).otherwise(0))
     # Stored, since the number of a range must not change between the two readings.
-    dealt = stored(dealt.repartitionByRange(*parts, *directed).withColumn("__range", F.spark_partition_id()), "ranges")
+    ranges = -(-rows // ROWS_PER_RANGE)
+    is_large = ranges > df.sparkSession.sparkContext.defaultParallelism
+    dealt = stored(dealt.repartitionByRange(*([ranges] if is_large else []), *parts, *directed).withColumn("__range", F.spark_partition_id()), "ranges")
 
     earlier = Window.partitionBy(*parts).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     totals = dealt.groupBy(*parts, "__range").agg(F.sum("__weight").alias("__total"))
@@ -101,4 +108,6 @@ def count_beyond(
     for p in parts:
         same &= F.col(p).eqNullSafe(F.col(f"__of_{p}"))
     beyond = F.when(F.col(keys[0]).isNotNull(), F.col("__offset") + F.col("__within"))
+    if is_large:
+        dealt = dealt.repartitionById(ranges, F.col("__range"))
     return dealt.withColumn("__within", within - equal).join(offsets, same).select(*df.columns, beyond.alias(out))

@@ -48,7 +48,9 @@ def distribution_drift(training: DataFrame, serving: DataFrame) -> DataFrame:
         gaps = counts.withColumn("gap", F.col("training") / n_training - F.col("serving") / n_serving)
         is_text = F.col("feature").isin(*REQUEST_STRING_FIELDS)
         texts = gaps.where(is_text).groupBy("feature").agg((F.sum(F.abs("gap")) / 2).alias("drift"))
-        below = count_beyond(gaps.where(~is_text), "number", weight="gap", partition_by=["feature"], descending=False, out="below")
+        below = count_beyond(
+            gaps.where(~is_text), "number", weight="gap", partition_by=["feature"], descending=False, out="below", rows=counts.count()
+        )
         numbers = below.groupBy("feature").agg(F.max(F.abs(F.col("below") + F.col("gap"))).alias("drift"))
         drift = texts.unionByName(numbers).select("feature", F.least("drift", F.lit(1.0)).alias("drift"))
     else:

@@ -1,11 +1,13 @@
 """Bucketed ranks equal brute force, and profile/percentile rules on small made-up users."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from impressa.operators import ranking
 from impressa.operators.profiles import (
     approx_engagement_percentile,
     approx_run_summary,
@@ -114,3 +116,15 @@ def test_approx_run_summary_exact_for_few_users_and_close_otherwise(spark, data_
     exact = featured.select(F.count_distinct("user_id")).first()[0]
     approx = approx_run_summary(featured).first().approx_users
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_large_tables_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    kept, store = [], ranking.stored
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(ranking, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    values = [("ab"[i % 2], None if i % 97 == 0 else (i * 37) % 500) for i in range(1000)]
+    df = spark.createDataFrame(values, "part string, value int")
+    ranked = ranking.count_beyond(df, "value", partition_by=["part"], rows=len(values)).collect()
+    expected = [(p, v, None if v is None else sum(q == p and w is not None and w > v for q, w in values)) for p, v in values]
+    assert sorted(map(str, expected)) == sorted(str((r.part, r.value, r.beyond)) for r in ranked)
+    assert max(Counter(r["__range"] for r in kept[0].collect()).values()) <= 60
