@@ -11,8 +11,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from impressa.operators import segments as seg
 from impressa.operators.cleaning import clean
+from impressa.operators.encoding import fit_tree_encoding
 from impressa.operators.features import add_row_features
-from impressa.operators.forest import Codes, Tree, best_splits
+from impressa.operators.forest import Codes, Tree, best_splits, bin_ends
 from impressa.operators.neural import NetworkShape, _epoch_task, adam_step, averaged_state, init_params, loss_and_grad
 from impressa.operators.trees import load_model, rows_per_input, splittable_inputs
 from impressa.plans import network, segmentation, training
@@ -43,6 +44,23 @@ def test_trees_take_only_inputs_that_can_split(spark):
     assert splittable_inputs({"min_rows_per_leaf": 20}, counts).getIndices() == [40, 41, 42]
 
 
+def test_rows_are_counted_per_input_without_their_vectors(spark):
+    # Made-up rows with missing and empty categories, and with numbers that are zero.
+    rows = [tuple([None, "", "a", "b"][(i // (k + 1)) % 4] for k in range(5)) + tuple((i + k) % (k + 2) for k in range(7)) for i in range(60)]
+    columns = [*(f"{c} string" for c in CATEGORICAL_COLUMNS), *(f"{c} int" for c in NUMERIC_COLUMNS)]
+    made_up = spark.createDataFrame(rows, ", ".join(columns))
+    encoding = fit_tree_encoding(made_up)
+    encoded = encoding.transform(made_up)
+    assert rows_per_input(encoded.drop("features"), encoding=encoding) == rows_per_input(encoded)
+
+
+def test_numbers_are_cut_between_few_values_and_at_quantiles_of_many(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS few", "id AS many", "id % 40 AS some", "7 AS one")
+    ends = bin_ends(rows, ["many", "few", "one", "some"], bins=4)
+    assert {c: e.tolist() for c, e in ends.items()} == {"many": [249, 499, 749], "few": [0.5, 1.5], "one": [], "some": [9, 19, 29]}
+    assert list(ends) == ["many", "few", "one", "some"]
+
+
 def test_counts_per_column_give_the_best_split_of_each_input():
     codes = Codes()
     codes.add_categories("category", [0, 1, -1])  # the third category and unseen ones mark no input
